@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import dimensions, facts, silver
+from fleetlake.operators import dimensions, downtime, facts, reliability, silver
 from fleetlake.sources.events import bronze_events
 from fleetlake.sources.tables import read_table
 
@@ -102,6 +102,26 @@ class MaintenanceModel:
     def current_open_failures(self) -> DataFrame:
         return facts.current_open_failures(self.failures, self.repairs)
 
+    @cached_property
+    def outages(self) -> DataFrame:
+        return self.table("outages")
+
+    @cached_property
+    def failure_downtime(self) -> DataFrame:
+        return downtime.failure_downtime(self.failures, self.repairs)
+
+    @cached_property
+    def fact_truck_downtime(self) -> DataFrame:
+        return downtime.fact_truck_downtime(self.failures, self.failure_downtime, self.outages)
+
+    @cached_property
+    def failure_recurrence(self) -> DataFrame:
+        return downtime.failure_recurrence(self.failures)
+
+    @cached_property
+    def repair_outcomes(self) -> DataFrame:
+        return downtime.repair_outcomes(self.repairs, self.failures, self.dim_failure_type)
+
 
 def events_clean_table(spark: SparkSession, root: str) -> DataFrame:
     """Clean, deduplicated events (39 columns, with ``_rescued_data``)."""
@@ -153,3 +173,98 @@ def fact_repair_event_table(spark: SparkSession, root: str) -> DataFrame:
 def current_open_failures_table(spark: SparkSession, root: str) -> DataFrame:
     """Which trucks are down right now: failures no repair addresses yet."""
     return MaintenanceModel(spark, root).current_open_failures
+
+
+def failure_downtime_table(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Downtime per failure: wait, hands-on repair and total hours."""
+    m = MaintenanceModel(spark, root)
+    return downtime.failure_downtime(m.failures, m.repairs, as_of)
+
+
+def dim_downtime_cause_table(spark: SparkSession, root: str) -> DataFrame:
+    m = MaintenanceModel(spark, root)
+    return downtime.dim_downtime_cause(m.failures, m.outages)
+
+
+def fact_truck_downtime_table(spark: SparkSession, root: str) -> DataFrame:
+    return MaintenanceModel(spark, root).fact_truck_downtime
+
+
+def failure_recurrence_table(spark: SparkSession, root: str) -> DataFrame:
+    return MaintenanceModel(spark, root).failure_recurrence
+
+
+def repair_effectiveness_table(spark: SparkSession, root: str) -> DataFrame:
+    m = MaintenanceModel(spark, root)
+    return downtime.repair_effectiveness(m.repairs, m.failures, m.dim_failure_type)
+
+
+def downtime_kpis_table(spark: SparkSession, root: str) -> DataFrame:
+    return downtime.downtime_kpis(MaintenanceModel(spark, root).fact_truck_downtime)
+
+
+def downtime_anomalies_table(spark: SparkSession, root: str) -> DataFrame:
+    return downtime.downtime_anomalies(MaintenanceModel(spark, root).failure_downtime)
+
+
+def truck_reliability_table(spark: SparkSession, root: str) -> DataFrame:
+    m = MaintenanceModel(spark, root)
+    return reliability.truck_reliability(m.failure_recurrence, m.repairs)
+
+
+def fleet_reliability_table(spark: SparkSession, root: str) -> DataFrame:
+    m = MaintenanceModel(spark, root)
+    return reliability.fleet_reliability(m.failure_recurrence, m.repairs,
+                                         m.current_open_failures)
+
+
+def failure_patterns_table(spark: SparkSession, root: str) -> DataFrame:
+    return reliability.failure_patterns(MaintenanceModel(spark, root).failures)
+
+
+def vendor_performance_table(spark: SparkSession, root: str) -> DataFrame:
+    m = MaintenanceModel(spark, root)
+    return reliability.vendor_performance(m.repair_outcomes, m.repairs, m.dim_vendor)
+
+
+# Labor rate used by the scheduled cost report, in dollars per labor hour.
+DEFAULT_LABOR_RATE = 95.0
+
+
+def maintenance_cost_table(spark: SparkSession, root: str,
+                           labor_rate: float = DEFAULT_LABOR_RATE) -> DataFrame:
+    return reliability.maintenance_cost(MaintenanceModel(spark, root).repairs, labor_rate)
+
+
+def latest_event_time(failures: DataFrame) -> DataFrame:
+    """One-row frame with the greatest failure time, the default "now" of reports."""
+    from pyspark.sql import functions as F
+    return failures.agg(F.max("failure_timestamp").alias("as_of"))
+
+
+def fleet_triage_table(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Trucks down now; ``as_of`` defaults to the latest failure time in the data."""
+    m = MaintenanceModel(spark, root)
+    if as_of is None:
+        as_of = latest_event_time(m.failures).first()["as_of"]
+    return reliability.fleet_triage(m.current_open_failures, as_of)
+
+
+def technician_workload_table(spark: SparkSession, root: str) -> DataFrame:
+    return reliability.technician_workload(MaintenanceModel(spark, root).repairs)
+
+
+def parts_usage_table(spark: SparkSession, root: str) -> DataFrame:
+    return reliability.parts_usage(MaintenanceModel(spark, root).repairs)
+
+
+def top_fault_codes_table(spark: SparkSession, root: str) -> DataFrame:
+    return reliability.top_fault_codes(MaintenanceModel(spark, root).failures)
+
+
+def sensor_quantiles_table(spark: SparkSession, root: str) -> DataFrame:
+    return reliability.sensor_quantiles(MaintenanceModel(spark, root).failures)
+
+
+def approx_active_trucks_table(spark: SparkSession, root: str) -> DataFrame:
+    return reliability.approx_active_trucks(MaintenanceModel(spark, root).clean)
