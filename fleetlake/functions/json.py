@@ -49,12 +49,12 @@ def _entries_for(var: Column, typed: Column, dtype: T.DataType, path: Column) ->
     return F.when(sent & typed.isNull(), lost).otherwise(empty)
 
 
-def rescued_data(text: Column, parsed: Column, schema: T.StructType) -> Column:
-    """JSON object of ``path -> value`` for unknown fields and type mismatches.
+def rescue_parts(text: Column, parsed: Column, schema: T.StructType) -> Column:
+    """``struct<whole boolean, entries array<struct<path, value variant>>>``.
 
-    The whole line is kept when it is not a JSON object or cannot be read
-    unambiguously (for example a repeated key); NULL when nothing was lost.
-    Array positions appear as ``[i]``: ``service.technicians[0].role``.
+    ``whole`` is true when the line is not a JSON object or cannot be read
+    unambiguously (for example a repeated key); ``entries`` lists unknown
+    fields and type mismatches by dotted path, with array positions as ``[i]``.
     """
     var = F.try_parse_json(text)
     members = F.try_variant_get(var, "$", "map<string,variant>")
@@ -65,8 +65,17 @@ def rescued_data(text: Column, parsed: Column, schema: T.StructType) -> Column:
     parts = [unknown] + [
         _entries_for(members[f.name], parsed[f.name], f.dataType, F.lit(f.name))
         for f in schema.fields]
-    entries = F.concat(*parts)
-    as_json = F.to_json(F.map_from_entries(entries))
-    return (F.when(members.isNull(), text)
-            .when(F.size(entries) == 0, F.lit(None).cast("string"))
-            .otherwise(as_json))
+    return F.struct((members.isNull() & text.isNotNull()).alias("whole"),
+                    F.concat(*parts).alias("entries"))
+
+
+def rescued_data(text: Column, parsed: Column, schema: T.StructType) -> Column:
+    """JSON object of ``path -> value`` for data the schema could not hold.
+
+    The whole line when it could not be read as one object; NULL when nothing
+    was lost.  Example: ``{"service.technicians[0].role":"Lead"}``.
+    """
+    parts = rescue_parts(text, parsed, schema)
+    return (F.when(parts["whole"], text)
+            .when(F.size(parts["entries"]) == 0, F.lit(None).cast("string"))
+            .otherwise(F.to_json(F.map_from_entries(parts["entries"]))))

@@ -11,7 +11,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import dimensions, downtime, facts, reliability, silver
+from fleetlake.operators import (audits, dimensions, downtime, exploration, facts,
+                                 reliability, silver)
+from fleetlake.sources import export
+from fleetlake.session import new_work_dir
 from fleetlake.sources.events import bronze_events
 from fleetlake.sources.tables import read_table
 
@@ -268,3 +271,72 @@ def sensor_quantiles_table(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_active_trucks_table(spark: SparkSession, root: str) -> DataFrame:
     return reliability.approx_active_trucks(MaintenanceModel(spark, root).clean)
+
+
+def rule_violation_counts_table(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of every quality rule on the rows it guards."""
+    m = MaintenanceModel(spark, root)
+    return audits.rule_violation_counts(m.deduplicated, m.failure_downtime)
+
+
+def quarantine_events_table(spark: SparkSession, root: str) -> DataFrame:
+    return audits.quarantine_events(MaintenanceModel(spark, root).deduplicated)
+
+
+def rescued_field_counts_table(spark: SparkSession, root: str) -> DataFrame:
+    return audits.rescued_field_counts(MaintenanceModel(spark, root).lines)
+
+
+def duplicate_deliveries_table(spark: SparkSession, root: str) -> DataFrame:
+    return audits.duplicate_deliveries(MaintenanceModel(spark, root).lines)
+
+
+def ingestion_latency_table(spark: SparkSession, root: str) -> DataFrame:
+    return audits.ingestion_latency(MaintenanceModel(spark, root).lines)
+
+
+def orphan_repairs_table(spark: SparkSession, root: str) -> DataFrame:
+    m = MaintenanceModel(spark, root)
+    return audits.orphan_repairs(m.repairs, m.failures)
+
+
+def audit_event_contract_table(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_event_contract(MaintenanceModel(spark, root).lines)
+
+
+def audit_references_table(spark: SparkSession, root: str) -> DataFrame:
+    """Key values referenced by events, extracts, outages, trips and jobs but never defined."""
+    m = MaintenanceModel(spark, root)
+    t = m.table
+    sites, snaps = t("sites"), m.snapshots
+    clean, outages, trips, jobs = m.clean, t("outages"), t("trips"), t("jobs")
+    return audits.audit_references([
+        ("event_location_site", clean, "location_site_id", sites, "site_id"),
+        ("event_home_site", clean, "truck_home_site_id", sites, "site_id"),
+        ("event_truck", clean, "truck_id", snaps, "truck_id"),
+        ("snapshot_home_site", snaps, "home_site_id", sites, "site_id"),
+        ("outage_site", outages, "site_id", sites, "site_id"),
+        ("outage_truck", outages, "truck_id", snaps, "truck_id"),
+        ("trip_job", trips, "job_id", jobs, "job_id"),
+        ("trip_driver", trips, "driver_id", t("drivers"), "driver_id"),
+        ("trip_truck", trips, "truck_id", snaps, "truck_id"),
+        ("trip_pickup_site", trips, "pickup_site_id", sites, "site_id"),
+        ("trip_drop_site", trips, "drop_site_id", sites, "site_id"),
+        ("job_customer", jobs, "customer_id", t("customers"), "customer_id"),
+        ("job_pricing_model", jobs, "pricing_model_id", t("pricing_models"), "pricing_model_id"),
+    ])
+
+
+def explore_event_schema_table(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.explore_event_schema(MaintenanceModel(spark, root).lines)
+
+
+def land_event_files_table(spark: SparkSession, root: str, target: str | None = None,
+                           mode: str = "overwrite") -> DataFrame:
+    """Write current events as JSON lines to ``target`` (a new folder by default).
+
+    Returns the written lines in file order.
+    """
+    events = export.current_event_lines(MaintenanceModel(spark, root).bronze)
+    export.write_json_lines(events, target or new_work_dir(spark, "landed-events"), mode)
+    return events
