@@ -27,12 +27,14 @@ class MaintenanceModel:
     """
 
     def __init__(self, spark: SparkSession, root: str, rescue: bool = False,
-                 lines: DataFrame | None = None, snapshots: DataFrame | None = None):
+                 lines: DataFrame | None = None, snapshots: DataFrame | None = None,
+                 bronze: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.rescue = rescue
         self._lines = lines
         self._snapshots = snapshots
+        self._bronze = bronze
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -49,6 +51,8 @@ class MaintenanceModel:
 
     @cached_property
     def bronze(self) -> DataFrame:
+        if self._bronze is not None:
+            return self._bronze
         return bronze_events(self.lines, rescue=self.rescue)
 
     @cached_property
