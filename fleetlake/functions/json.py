@@ -76,6 +76,8 @@ def rescued_data(text: Column, parsed: Column, schema: T.StructType) -> Column:
     was lost.  Example: ``{"service.technicians[0].role":"Lead"}``.
     """
     parts = rescue_parts(text, parsed, schema)
-    return (F.when(parts["whole"], text)
-            .when(F.size(parts["entries"]) == 0, F.lit(None).cast("string"))
+    nothing = F.lit(None).cast("string")
+    return (F.when(text.isNull(), nothing)
+            .when(parts["whole"], text)
+            .when(F.coalesce(F.size(parts["entries"]), F.lit(0)) <= 0, nothing)
             .otherwise(F.to_json(F.map_from_entries(parts["entries"]))))
