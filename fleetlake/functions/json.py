@@ -13,7 +13,8 @@ def is_json_object(text: Column) -> Column:
                       F.lit(False))
 
 
-def _entries_for(var: Column, typed: Column, dtype: T.DataType, path: Column) -> Column:
+def _entries_for(var: Column, typed: Column, dtype: T.DataType, path: Column,
+                 members: Column | None = None) -> Column:
     """``array<struct<path, value variant>>`` of the parts of ``var`` that ``typed`` lost."""
     sent = var.isNotNull() & ~F.is_variant_null(var)
     lost = F.array(F.struct(path.alias("path"), var.alias("value")))
@@ -21,7 +22,8 @@ def _entries_for(var: Column, typed: Column, dtype: T.DataType, path: Column) ->
         T.StructField("path", T.StringType()), T.StructField("value", T.VariantType())])))
 
     if isinstance(dtype, T.StructType):
-        members = F.try_variant_get(var, "$", "map<string,variant>")
+        if members is None:
+            members = F.try_variant_get(var, "$", "map<string,variant>")
         declared = F.array(*[F.lit(f.name) for f in dtype.fields])
         unknown = F.transform(
             F.map_entries(F.map_filter(members, lambda k, v: ~F.array_contains(declared, k))),
@@ -49,33 +51,62 @@ def _entries_for(var: Column, typed: Column, dtype: T.DataType, path: Column) ->
     return F.when(sent & typed.isNull(), lost).otherwise(empty)
 
 
-def rescue_parts(text: Column, parsed: Column, schema: T.StructType) -> Column:
+def with_columns_once(df, **columns: Column):
+    """Add columns evaluated exactly once per row.
+
+    A one-element ``inline`` is a generator, which Catalyst does not inline
+    into later expressions; without it an expensive expression referenced
+    from many branches (such as a JSON parse) is re-evaluated per reference.
+    """
+    keep = [F.col(c) for c in df.columns]
+    extra = [e.alias(n) for n, e in columns.items()]
+    return df.select(F.inline(F.array(F.struct(*keep, *extra))))
+
+
+def top_level_members(text: Column) -> Column:
+    """``map<string, variant>`` of a JSON object's members; NULL if not an object."""
+    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+
+
+def nested_members(members: Column, schema: T.StructType) -> dict[str, Column]:
+    """Member maps of the struct-typed top-level fields, keyed ``_m_<field>``."""
+    return {f"_m_{f.name}": F.try_variant_get(members[f.name], "$", "map<string,variant>")
+            for f in schema.fields if isinstance(f.dataType, T.StructType)}
+
+
+def rescue_parts(text: Column, parsed: Column, schema: T.StructType,
+                 members: Column | None = None,
+                 child_members: dict[str, Column] | None = None) -> Column:
     """``struct<whole boolean, entries array<struct<path, value variant>>>``.
 
     ``whole`` is true when the line is not a JSON object or cannot be read
     unambiguously (for example a repeated key); ``entries`` lists unknown
     fields and type mismatches by dotted path, with array positions as ``[i]``.
     """
-    var = F.try_parse_json(text)
-    members = F.try_variant_get(var, "$", "map<string,variant>")
+    if members is None:
+        members = top_level_members(text)
     declared = F.array(*[F.lit(f.name) for f in schema.fields])
     unknown = F.transform(
         F.map_entries(F.map_filter(members, lambda k, v: ~F.array_contains(declared, k))),
         lambda e: F.struct(e["key"].alias("path"), e["value"].alias("value")))
+    child_members = child_members or {}
     parts = [unknown] + [
-        _entries_for(members[f.name], parsed[f.name], f.dataType, F.lit(f.name))
+        _entries_for(members[f.name], parsed[f.name], f.dataType, F.lit(f.name),
+                     child_members.get(f"_m_{f.name}"))
         for f in schema.fields]
     return F.struct((members.isNull() & text.isNotNull()).alias("whole"),
                     F.concat(*parts).alias("entries"))
 
 
-def rescued_data(text: Column, parsed: Column, schema: T.StructType) -> Column:
+def rescued_data(text: Column, parsed: Column, schema: T.StructType,
+                 members: Column | None = None,
+                 child_members: dict[str, Column] | None = None) -> Column:
     """JSON object of ``path -> value`` for data the schema could not hold.
 
     The whole line when it could not be read as one object; NULL when nothing
     was lost.  Example: ``{"service.technicians[0].role":"Lead"}``.
     """
-    parts = rescue_parts(text, parsed, schema)
+    parts = rescue_parts(text, parsed, schema, members, child_members)
     nothing = F.lit(None).cast("string")
     return (F.when(text.isNull(), nothing)
             .when(parts["whole"], text)

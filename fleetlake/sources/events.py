@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from fleetlake.functions.json import is_json_object, rescued_data
+from fleetlake.functions.json import (is_json_object, nested_members, rescued_data,
+                                     top_level_members, with_columns_once)
 from fleetlake.schemas import EVENT_SCHEMA
 
 BRONZE_LINEAGE = ["_rescued_data", "_ingestion_timestamp", "_source_file", "_line_no"]
@@ -32,19 +33,23 @@ def bronze_events(lines: DataFrame, rescue: bool = True) -> DataFrame:
     shuffle.
     """
     line_no = F.col("line_no") if "line_no" in lines.columns else F.lit(None).cast("int")
-    parsed = lines.select(
-        F.col("value"),
-        F.when(is_json_object(F.col("value")), parse_event_json(F.col("value"))).alias("_e"),
-        F.col("landed_at").alias("_ingestion_timestamp"),
-        F.col("source_file").alias("_source_file"),
-        line_no.cast("int").alias("_line_no"),
-    )
-    rescued = (rescued_data(F.col("value"), F.col("_e"), EVENT_SCHEMA) if rescue
-               else F.lit(None).cast("string"))
-    return parsed.select(
+    parsed = F.when(is_json_object(F.col("value")), parse_event_json(F.col("value")))
+    once = with_columns_once(
+        lines.select(F.col("value"), F.col("landed_at").alias("_ingestion_timestamp"),
+                     F.col("source_file").alias("_source_file"),
+                     line_no.cast("int").alias("_line_no")),
+        _e=parsed)
+    if rescue:
+        once = with_columns_once(once, _m=top_level_members(F.col("value")))
+        children = nested_members(F.col("_m"), EVENT_SCHEMA)
+        once = with_columns_once(once, **children)
+        rescued = rescued_data(F.col("value"), F.col("_e"), EVENT_SCHEMA, F.col("_m"),
+                               {n: F.col(n) for n in children})
+    else:
+        rescued = F.lit(None).cast("string")
+    return once.select(
         *[F.col("_e")[f.name].alias(f.name) for f in EVENT_SCHEMA.fields],
-        rescued.alias("_rescued_data"),
-        "_ingestion_timestamp", "_source_file", "_line_no",
+        rescued.alias("_rescued_data"), "_ingestion_timestamp", "_source_file", "_line_no",
     )
 
 
