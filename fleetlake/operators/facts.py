@@ -96,3 +96,39 @@ def current_open_failures(failures: DataFrame, repairs: DataFrame) -> DataFrame:
     closing = repairs.select(F.col("addresses_failure_id").alias("_closes")) \
                      .filter(F.col("_closes").isNotNull())
     return failures.join(closing, failures["failure_id"] == closing["_closes"], "left_anti")
+
+
+def open_failures_as_of(failures: DataFrame, repairs: DataFrame, as_of) -> DataFrame:
+    """Failures open at instant ``as_of`` and how long each had been open.
+
+    A failure is open when it happened by ``as_of`` and no repair addressing
+    it had ended by then; repairs without an end never close a failure.
+    """
+    t = F.lit(as_of).cast("timestamp")
+    closed = (repairs.filter(F.col("addresses_failure_id").isNotNull()
+                             & F.col("repair_end_timestamp").isNotNull()
+                             & (F.col("repair_end_timestamp") <= t))
+              .select(F.col("addresses_failure_id").alias("_closes")))
+    happened = failures.filter(F.col("failure_timestamp").isNotNull()
+                               & (F.col("failure_timestamp") <= t))
+    open_ = happened.join(closed, happened["failure_id"] == closed["_closes"], "left_anti")
+    return open_.select(
+        "failure_id", "truck_id", "location_site_id", "failure_type", "severity",
+        "failure_timestamp",
+        ((F.unix_micros(t) - F.unix_micros("failure_timestamp")) / F.lit(3_600_000_000.0))
+        .alias("open_hours"))
+
+
+def fleet_as_of(dim_truck: DataFrame, as_of) -> DataFrame:
+    """Each truck's version valid on date ``as_of``, with status and site totals."""
+    from pyspark.sql import Window
+    d = F.lit(as_of).cast("date")
+    valid = dim_truck.filter((F.col("effective_start_date") <= d)
+                             & (F.col("effective_end_date").isNull()
+                                | (d < F.col("effective_end_date"))))
+    return valid.select(
+        "truck_id", "truck_sk", "status", "home_site_id", "capacity_tons",
+        F.count(F.lit(1)).over(Window.partitionBy("status")).cast("bigint")
+        .alias("trucks_with_status"),
+        F.coalesce(F.sum("capacity_tons").over(Window.partitionBy("home_site_id")),
+                   F.lit(None).cast("double")).alias("site_capacity_tons"))

@@ -344,3 +344,20 @@ def land_event_files_table(spark: SparkSession, root: str, target: str | None =
     events = export.current_event_lines(MaintenanceModel(spark, root).bronze)
     export.write_json_lines(events, target or new_work_dir(spark, "landed-events"), mode)
     return events
+
+
+def open_failures_as_of_table(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Failures open at ``as_of`` (default: the latest failure time in the data)."""
+    m = MaintenanceModel(spark, root)
+    if as_of is None:
+        as_of = latest_event_time(m.failures).first()["as_of"]
+    return facts.open_failures_as_of(m.failures, m.repairs, as_of)
+
+
+def fleet_as_of_table(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The fleet on date ``as_of`` (default: the latest extract date)."""
+    from pyspark.sql import functions as F
+    m = MaintenanceModel(spark, root)
+    if as_of is None:
+        as_of = m.snapshots.agg(F.to_date(F.max("extracted_at"))).first()[0]
+    return facts.fleet_as_of(m.dim_truck, as_of)
