@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from fleetlake.session import checkpoint_root
+
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per ``keys`` value: the row with the greatest ``order`` tuple.
@@ -30,16 +32,14 @@ def small_dimension_keys(df: DataFrame, order: list[Column], name: str) -> DataF
     return df.select(F.row_number().over(w).cast("int").alias(name), *df.columns)
 
 
-def surrogate_keys(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """Number rows 1..n in ``order`` without pulling the data into one partition.
+def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Number rows 1..n (long) in ``order`` without pulling the data into one partition.
 
     The rows are range-partitioned and sorted, pinned with a reliable
     checkpoint (so the partitioning seen when counting is the one numbered),
     counted per partition, and numbered as partition offset plus position.
     Only one row per partition reaches the small offset table.
     """
-    from fleetlake.session import checkpoint_root
-
     checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)
@@ -51,6 +51,10 @@ def surrogate_keys(df: DataFrame, order: list[Column], name: str) -> DataFrame:
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
     numbered = ordered.join(F.broadcast(offsets), pid == F.col("_pid"))
-    return numbered.select(
-        (F.coalesce(F.col("_offset"), F.lit(0)) + pos + 1).cast("int").alias(name),
-        *df.columns)
+    return numbered.select((F.coalesce(F.col("_offset"), F.lit(0)) + pos + 1).alias(name),
+                           *df.columns)
+
+
+def surrogate_keys(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Integer surrogate keys 1..n in ``order``, numbered by :func:`number_rows`."""
+    return number_rows(df, order, name).withColumn(name, F.col(name).cast("int"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,26 +40,23 @@ def build_session(master: str = "local[*]", app_name: str = "fleetlake",
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage.  Only when it is unset
-    (local runs and tests) a fresh local folder is created and registered.
+    Only a local session may leave it unset; it then gets a fresh folder on
+    this machine.  On a cluster an unset folder is an error, because executors
+    do not see each other's or the driver's local folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="fleetlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.removeprefix("file:")
+    return root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, uniquely named folder under the checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    if "://" in root:
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """A unique path under the checkpoint folder for one run; its writer creates it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
