@@ -22,7 +22,7 @@ from fleetlake.sources.tables import read_table, stored
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 #: Documents in a block of the first flight, on average.
-BLOCK = 20_000
+BLOCK = 4_000
 #: Documents that each flight leaves for the landing, spread over all sizes.
 HELD = 10
 EPSILON = 1e-9
