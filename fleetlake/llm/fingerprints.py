@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import read_table, stored
 
 SENTENCE_END = "(?s)(?<=[.!?] )|(?<=\\G.{64})"
 #: Neighbouring documents that are handled in one task, on average.
@@ -74,7 +74,8 @@ def with_successor(docs: DataFrame) -> DataFrame:
 
     The last is followed by the first.  Ids fall into ranges of about ``BLOCK`` documents; a
     range's first document is sent to the range before it, too, so texts are shuffled once and no
-    task has to order all of them.
+    task has to order all of them.  The list of first documents is stored, so that Spark knows its
+    size and sends it to the texts while it is small.
     """
     ids = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     width = max(1, ((ids[1] or 0) - (ids[0] or 0) + 1) * BLOCK // max(ids[2], 1))
@@ -84,10 +85,10 @@ def with_successor(docs: DataFrame) -> DataFrame:
     wide = F.floor(F.col("block") / 4096)
     groups = firsts.groupBy(wide.alias("wide")).agg(F.max("block").alias("last"))
     carried = groups.select("wide", F.lag("last").over(Window.orderBy("wide")).alias("carry"))
-    before = firsts.withColumn("wide", wide).join(carried, "wide").select(
+    before = stored(firsts.withColumn("wide", wide).join(carried, "wide").select(
         F.col("first"), F.coalesce(F.lag("block").over(
             Window.partitionBy("wide").orderBy("block")), "carry",
-            F.lit(firsts.agg(F.max("block")).first()[0])).alias("goes_to"))
+            F.lit(firsts.agg(F.max("block")).first()[0])).alias("goes_to")), "range-starts")
     marked = docs.withColumn("block", block).join(
         before, F.col("doc_id").eqNullSafe(F.col("first")), "left")
     sent = marked.select("doc_id", "text", "fingerprint", F.explode(F.when(
