@@ -2,7 +2,8 @@
 
 Each object line is parsed to a variant (a repeated key keeps its last value)
 and flattened level by level into (line, path, kind) leaves, with ``[]`` for
-array elements.  Kinds are then merged per path in one aggregation.
+array elements; each level is stored before the next is opened, so lines are
+read once however deep they go.  Kinds are then merged per path in one aggregation.
 """
 
 from __future__ import annotations
@@ -10,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from fleetlake.functions.json import is_json_object
-
-MAX_DEPTH = 32
+from fleetlake.sources.tables import stored
 
 
 def _kind(v):
@@ -38,27 +38,23 @@ def explore_event_schema(lines: DataFrame) -> DataFrame:
                  .select(F.monotonically_increasing_id().alias("line"),
                          F.try_parse_json("value").alias("v"))
                  .filter(F.col("v").isNotNull()))
-        members = roots.select(
-            "line", F.explode(F.try_variant_get("v", "$", "map<string,variant>")))
-        frontier = members.select("line", F.col("key").alias("path"), F.col("value").alias("v"))
-        frontier = frontier.withColumn("kind", _kind(F.col("v")))
-        leaves = []
-        for _ in range(MAX_DEPTH):
-            leaves.append(frontier.select("line", "path", "kind"))
-            objects = frontier.filter(F.col("kind") == "object").select(
-                "line", "path",
-                F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("k", "c"))
-            objects = objects.select("line", F.concat("path", F.lit("."), "k").alias("path"),
-                                     F.col("c").alias("v"))
-            arrays = frontier.filter(F.col("kind") == "array").select(
-                "line", F.concat("path", F.lit("[]")).alias("path"),
-                F.explode(F.try_variant_get("v", "$", "array<variant>")).alias("v"))
-            frontier = objects.unionByName(arrays).withColumn("kind", _kind(F.col("v")))
-            if frontier.isEmpty():
+        level = roots.select("line", F.lit("").alias("path"), "v", F.lit("object").alias("kind"))
+        all_leaves = None
+        while True:
+            inside = F.when(F.col("kind") == "object", F.transform(
+                F.map_entries(F.try_variant_get("v", "$", "map<string,variant>")),
+                lambda e: F.struct(F.concat(F.lit("."), e["key"]).alias("step"),
+                                   e["value"].alias("v")))).when(
+                F.col("kind") == "array", F.transform(
+                    F.try_variant_get("v", "$", "array<variant>"),
+                    lambda x: F.struct(F.lit("[]").alias("step"), x.alias("v"))))
+            below = level.select("line", "path", F.inline(inside)).select(
+                "line", F.concat("path", "step").alias("path"), "v")
+            level = stored(below.withColumn("kind", _kind(F.col("v"))), "json-level")
+            leaves = level.select("line", F.expr("substr(path, 2)").alias("path"), "kind")
+            all_leaves = leaves if all_leaves is None else all_leaves.unionByName(leaves)
+            if level.filter(F.col("kind").isin("object", "array")).isEmpty():
                 break
-        all_leaves = leaves[0]
-        for part in leaves[1:]:
-            all_leaves = all_leaves.unionByName(part)
         per_path = all_leaves.groupBy("path").agg(
             F.collect_set("kind").alias("kinds"),
             F.count_distinct(F.when(~F.col("kind").isin("null", "object", "array"),

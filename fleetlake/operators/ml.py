@@ -137,8 +137,13 @@ def cluster_repairs(points: DataFrame, k: int = 3, seed: int = 42,
     cols = ["duration_hours", "cost_usd"]
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     data = assembler.transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=500, tol=0.0, featuresCol="features",
-                   predictionCol="_raw").fit(data)
+    passes = 500
+    while True:
+        model = KMeans(k=k, seed=seed, maxIter=passes, tol=0.0, featuresCol="features",
+                       predictionCol="_raw").fit(data)
+        if model.summary.numIter < passes:
+            break
+        passes *= 4
     centers = model.clusterCenters()
     order = sorted(range(len(centers)), key=lambda i: (centers[i][1], centers[i][0]))
     renumber = F.create_map(*[x for new, old in enumerate(order)
@@ -203,73 +208,72 @@ def _day_index(col):
     return F.datediff(col, F.lit("1970-01-01"))
 
 
+def _while_recent(rows: DataFrame, happened: str, days: int, values: dict[str, str]) -> DataFrame:
+    """Changes to running totals of ``values`` over what happened in the last ``days`` days.
+
+    A row enters once both the day it happened on and the day of its event have passed, and
+    leaves when it is more than ``days`` days old.
+    """
+    start = F.to_date(happened)
+    known = F.greatest(start, F.to_date("event_timestamp"))
+    changes = F.array(F.struct(known.alias("day"), F.lit(1).alias("sign")),
+                      F.struct(F.date_add(start, days).alias("day"), F.lit(-1).alias("sign")))
+    return (rows.filter(start.isNotNull() & (known < F.date_add(start, days)))
+            .withColumn("change", F.explode(changes))
+            .select("truck_id", F.col("change.day").alias("day"),
+                    *[(F.col("change.sign") * F.expr(value)).cast("decimal(28,6)").alias(name)
+                      for name, value in values.items()]))
+
+
 def equipment_features(failures: DataFrame, repairs_with_cost: DataFrame) -> DataFrame:
     """Point-in-time features per truck and event day, from strictly earlier events.
 
-    Events are first reduced to one row per truck and day, so the ordered
-    windows run over days of one truck, not over its raw events.
+    A failure or repair counts only if its event, too, lies before the day: a repair that goes on
+    past midnight is not known until it ends.  Events are first reduced to one row per truck and
+    day, so the ordered windows run over days of one truck, not over its raw events.
     """
-    f_anchor = failures.select("truck_id", F.to_date("event_timestamp").alias("day"),
-                               F.lit(1).alias("anchor"))
-    r_anchor = repairs_with_cost.select("truck_id", F.to_date("event_timestamp").alias("day"),
-                                        F.lit(1).alias("anchor"))
-    f_counts = failures.filter(F.col("failure_timestamp").isNotNull()).select(
-        "truck_id", F.to_date("failure_timestamp").alias("day"), F.lit(1).alias("fails"),
-        F.col("engine_temp_f").alias("temp_sum"),
-        F.when(F.col("engine_temp_f").isNotNull(), 1).alias("temp_n"))
-    r_counts = repairs_with_cost.filter(F.col("repair_start_timestamp").isNotNull()).select(
-        "truck_id", F.to_date("repair_start_timestamp").alias("day"), F.lit(1).alias("reps"),
-        F.col("repair_cost").alias("cost"))
-    r_ends = repairs_with_cost.filter(F.col("repair_end_timestamp").isNotNull()).select(
-        "truck_id", F.to_date("repair_end_timestamp").alias("day"),
-        F.to_date("repair_end_timestamp").alias("end_day"))
+    temperature = {"temp_sum": "engine_temp_f", "temp_n": "if(engine_temp_f is null, 0, 1)"}
+    totals = [_while_recent(failures, "failure_timestamp", days,
+                            {f"fails_{days}": "1", **{f"{k}_{days}": v
+                                                      for k, v in temperature.items()}})
+              for days in (7, 30)]
+    totals.append(_while_recent(repairs_with_cost, "repair_start_timestamp", 30,
+                                {"reps": "1", "cost": "repair_cost"}))
+    ended = repairs_with_cost.filter(F.col("repair_end_timestamp").isNotNull()).select(
+        "truck_id", F.greatest(F.to_date("repair_end_timestamp"), F.to_date("event_timestamp"))
+        .alias("day"), F.to_date("repair_end_timestamp").alias("end_day"))
     events = failures.select("truck_id", "event_timestamp", "event_id", "truck_year").unionByName(
         repairs_with_cost.select("truck_id", "event_timestamp", "event_id", "truck_year"))
-    e_last = events.select("truck_id", F.to_date("event_timestamp").alias("day"),
-                           F.struct("event_timestamp", "event_id", "truck_year")
-                           .alias("last_event"))
-    parts = [f_anchor, r_anchor, f_counts, r_counts, r_ends, e_last]
-    cols = {"anchor": "int", "fails": "int", "temp_sum": "double", "temp_n": "int",
-            "reps": "int", "cost": "double", "end_day": "date"}
-    aligned = []
-    last_type = e_last.schema["last_event"].dataType
-    for p in parts:
-        sel = [F.col("truck_id"), F.col("day")]
-        sel += [(F.col(c) if c in p.columns else F.lit(None)).cast(t).alias(c)
-                for c, t in cols.items()]
-        sel.append((F.col("last_event") if "last_event" in p.columns
-                    else F.lit(None).cast(last_type)).alias("last_event"))
-        aligned.append(p.select(*sel))
-    u = aligned[0]
-    for p in aligned[1:]:
-        u = u.unionByName(p)
-    daily = (u.filter(F.col("truck_id").isNotNull() & F.col("day").isNotNull())
+    seen = events.select("truck_id", F.to_date("event_timestamp").alias("day"),
+                         F.lit(1).alias("anchor"),
+                         F.struct("event_timestamp", "event_id", "truck_year").alias("last_event"))
+    changes = seen
+    for part in [*totals, ended]:
+        changes = changes.unionByName(part, allowMissingColumns=True)
+    sums = [c for part in totals for c in part.columns if c not in ("truck_id", "day")]
+    daily = (changes.filter(F.col("truck_id").isNotNull() & F.col("day").isNotNull())
              .groupBy("truck_id", "day")
-             .agg(F.max("anchor").alias("anchor"), F.sum("fails").alias("fails"),
-                  F.sum("temp_sum").alias("temp_sum"), F.sum("temp_n").alias("temp_n"),
-                  F.sum("reps").alias("reps"), F.sum("cost").alias("cost"),
+             .agg(F.max("anchor").alias("anchor"), *[F.sum(c).alias(c) for c in sums],
                   F.max("end_day").alias("end_day"), F.max("last_event").alias("last_event"))
              .withColumn("_d", _day_index(F.col("day"))))
-    base = Window.partitionBy("truck_id").orderBy("_d")
-    w7, w30 = base.rangeBetween(-7, -1), base.rangeBetween(-30, -1)
-    before = base.rangeBetween(Window.unboundedPreceding, -1)
-    feats = daily.select(
+    before = (Window.partitionBy("truck_id").orderBy("_d")
+              .rangeBetween(Window.unboundedPreceding, -1))
+    known = daily.select(
         "truck_id", "day", "anchor",
-        F.coalesce(F.sum("fails").over(w7), F.lit(0)).cast("bigint").alias("failures_7d"),
-        F.coalesce(F.sum("fails").over(w30), F.lit(0)).cast("bigint").alias("failures_30d"),
-        F.coalesce(F.sum("reps").over(w30), F.lit(0)).cast("bigint").alias("repairs_30d"),
-        (F.sum("temp_sum").over(w7) / F.sum("temp_n").over(w7)).alias("avg_engine_temp_7d"),
-        (F.sum("temp_sum").over(w30) / F.sum("temp_n").over(w30)).alias("avg_engine_temp_30d"),
-        F.coalesce(F.sum("cost").over(w30), F.lit(0.0)).alias("parts_cost_30d"),
-        F.datediff("day", F.max("end_day").over(before)).cast("int")
-        .alias("days_since_last_repair"),
-        (F.year("day") - F.max("last_event").over(before)["truck_year"]).cast("int")
-        .alias("truck_age_years"))
-    return (feats.filter(F.col("anchor") == 1).drop("anchor")
-            .withColumnRenamed("day", "feature_date")
-            .select("truck_id", "feature_date", "failures_7d", "failures_30d", "repairs_30d",
-                    "avg_engine_temp_7d", "avg_engine_temp_30d", "parts_cost_30d",
-                    "days_since_last_repair", "truck_age_years"))
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in sums],
+        F.max("end_day").over(before).alias("end_day"),
+        F.max("last_event").over(before)["truck_year"].alias("truck_year"))
+    mean = lambda days: F.when(F.col(f"temp_n_{days}") > 0, F.col(f"temp_sum_{days}").cast("double")
+                               / F.col(f"temp_n_{days}").cast("double"))
+    return known.filter(F.col("anchor") == 1).select(
+        "truck_id", F.col("day").alias("feature_date"),
+        F.col("fails_7").cast("bigint").alias("failures_7d"),
+        F.col("fails_30").cast("bigint").alias("failures_30d"),
+        F.col("reps").cast("bigint").alias("repairs_30d"),
+        mean(7).alias("avg_engine_temp_7d"), mean(30).alias("avg_engine_temp_30d"),
+        F.col("cost").cast("double").alias("parts_cost_30d"),
+        F.datediff("day", "end_day").cast("int").alias("days_since_last_repair"),
+        (F.year("day") - F.col("truck_year")).cast("int").alias("truck_age_years"))
 
 
 def failure_labels(features: DataFrame, failures: DataFrame, days: int = 7) -> DataFrame:

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlake.operators import revenue as rev
+from fleetlake.operators.audits import quarantine_events, rule_violation_counts
 from fleetlake.plans.maintenance import MaintenanceModel
 from fleetlake.plans.revenue import RevenueModel
 from fleetlake.plans.upserts import apply_trip_changes, read_current_trips
@@ -39,11 +40,18 @@ def publish(spark: SparkSession, df: DataFrame, warehouse: str, name: str, layer
     """
     path = os.path.join(warehouse, name)
     df.write.mode("overwrite").parquet(path)
+    register(spark, path, name, layer, database)
+    return spark.read.parquet(path)
+
+
+def register(spark: SparkSession, path: str, name: str, layer: str, database: str) -> None:
+    """Let the catalog's table ``name`` point at ``path``, also if it pointed elsewhere."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE {database}.{name}")
     spark.sql(f"ALTER TABLE {database}.{name} SET TBLPROPERTIES ('layer' = '{layer}')")
-    return spark.read.parquet(path)
+    spark.sql(f"COMMENT ON TABLE {database}.{name} IS '{name.replace('_', ' ')} ({layer})'")
 
 
 def ingest_bronze(spark: SparkSession, landing: str, warehouse: str, fmt: str = "parquet"):
@@ -72,12 +80,10 @@ def maintenance_update(spark: SparkSession, landing: str, warehouse: str,
 
     model = MaintenanceModel(spark, "", bronze=bronze, snapshots=snapshots)
     counts["maintenance_events_bronze"] = bronze.count()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.maintenance_events_bronze "
-              f"USING parquet LOCATION '{bronze_path}'")
-    spark.sql(f"ALTER TABLE {database}.maintenance_events_bronze "
-              "SET TBLPROPERTIES ('layer' = 'bronze')")
-    put("maintenance_events_clean", model.clean, "silver")
+    register(spark, bronze_path, "maintenance_events_bronze", "bronze", database)
+    model.__dict__["clean"] = put("maintenance_events_clean", model.clean, "silver")
+    publish(spark, quarantine_events(model.deduplicated), warehouse, "quarantine_events",
+            "silver", database)
     failures = put("failure_events", model.failures, "silver")
     repairs = put("repair_events", model.repairs, "silver")
     stored = MaintenanceModel(spark, "", snapshots=snapshots, bronze=bronze)
@@ -94,7 +100,6 @@ def maintenance_update(spark: SparkSession, landing: str, warehouse: str,
 
 def record_rule_counts(spark: SparkSession, model: MaintenanceModel, warehouse: str) -> None:
     """Append this run's rule violation counts, stamped with the run time."""
-    from fleetlake.operators.audits import rule_violation_counts
     counts = rule_violation_counts(model.deduplicated, model.failure_downtime)
     counts.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(
         os.path.join(warehouse, "rule_violation_runs"))

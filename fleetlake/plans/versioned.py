@@ -20,6 +20,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whatever file system it names."""
+    fs, root, _ = _fs(spark, path)
+    return fs.exists(root)
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers of the table at ``path`` (ascending)."""
     fs, root, jvm = _fs(spark, path)
