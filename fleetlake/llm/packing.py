@@ -91,13 +91,14 @@ def encoder(path: str) -> WordEncoder:
 
 
 def possible_cuts(ids: np.ndarray, ends: np.ndarray,
-                  is_end: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+                  is_end: Callable[[np.ndarray], np.ndarray],
+                  stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a window may end, and what each costs; ``ends`` are the documents' ends."""
     sentences = np.flatnonzero(is_end(ids)) + 1
     known = np.union1d(np.append(sentences, 0), ends)
     gaps = np.diff(known)
-    extra = [np.arange(a + STRIDE, a + n, STRIDE)
-             for a, n in zip(known[:-1][gaps > STRIDE], gaps[gaps > STRIDE])]
+    extra = [np.arange(a + stride, a + n, stride)
+             for a, n in zip(known[:-1][gaps > stride], gaps[gaps > stride])]
     at = np.unique(np.concatenate([known, *extra]))[1:]
     cost = np.where(np.isin(at, sentences), SENTENCE_CUT, INNER_CUT)
     cost[np.isin(at, ends)] = 0
@@ -147,7 +148,8 @@ class Packer:
             return
         ids = np.concatenate([d[3] for d in self.docs])
         ends = np.cumsum([len(d[3]) for d in self.docs])
-        cuts = best_cuts(*(x.tolist() for x in possible_cuts(ids, ends, self.is_end)), self.length)
+        at, cost = possible_cuts(ids, ends, self.is_end, min(STRIDE, self.length))
+        cuts = best_cuts(at.tolist(), cost.tolist(), self.length)
         cuts = cuts if last else cuts[:-1]
         done, begin, window = 0, 0, 0
         rest = []
