@@ -7,10 +7,14 @@ from pyspark.sql import types as T
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one well-formed JSON object (repeated keys allowed)."""
-    trimmed = F.ltrim(text)
-    return F.coalesce(trimmed.startswith("{") & F.json_object_keys(text).isNotNull(),
-                      F.lit(False))
+    """True when the text is one well-formed JSON object and nothing else (repeated keys allowed).
+
+    Parsers stop at the object's end, so it must also be the only element of an array and the only
+    member of an object; no text after it fits both.
+    """
+    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))))
+    return F.coalesce(F.ltrim(text).startswith("{") & (element == 1) & (member == 1), F.lit(False))
 
 
 def _entries_for(var: Column, typed: Column, dtype: T.DataType, path: Column,

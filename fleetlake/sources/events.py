@@ -40,7 +40,8 @@ def bronze_events(lines: DataFrame, rescue: bool = True) -> DataFrame:
                      line_no.cast("int").alias("_line_no")),
         _e=parsed)
     if rescue:
-        once = with_columns_once(once, _m=top_level_members(F.col("value")))
+        once = with_columns_once(once, _m=F.when(F.col("_e").isNotNull(),
+                                                top_level_members(F.col("value"))))
         children = nested_members(F.col("_m"), EVENT_SCHEMA)
         once = with_columns_once(once, **children)
         rescued = rescued_data(F.col("value"), F.col("_e"), EVENT_SCHEMA, F.col("_m"),
