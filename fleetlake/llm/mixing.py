@@ -5,13 +5,14 @@ that rate is taken outright; for the fraction, the cube method moves the inclusi
 probabilities of three documents at a time along the direction that changes neither the
 expected number of words nor of documents, until one of them becomes 0 or 1.  That runs in
 bounded blocks of a source.  What stays undecided, a dozen documents of each block, goes through
-the same flight once more for the whole source; of the last dozen, the choice closest to the
-expected totals is taken.
+the same flight again in blocks as large, made of what hundreds of blocks left, until a source has
+one block; of its last dozen, the choice closest to the expected totals is taken.
 """
 
 from __future__ import annotations
 
 import random
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ MAX_REPEATS = 3
 BLOCK = 4_000
 #: Documents that each flight leaves for the landing, spread over all sizes.
 HELD = 10
+#: Blocks whose undecided documents make up one of the next flight: ``HELD`` and at most two each.
+MERGED = BLOCK // (HELD + 2)
 EPSILON = 1e-9
 
 
@@ -93,8 +96,8 @@ def land(sizes: list[float], shares: list[float]) -> None:
 UNIT = "doc_id {}, source string, size long, text_hash long, copy int, block long, share double"
 
 
-def flight(group: pd.DataFrame, last: bool) -> pd.DataFrame:
-    """The cube method over one block, or over what a source's blocks left open."""
+def flight(group: pd.DataFrame, blocks: int) -> pd.DataFrame:
+    """The cube method over one of at most ``blocks`` blocks of a source; a single one lands."""
     group = group.sort_values(["size", "doc_id", "text_hash", "copy"],
                               ascending=[False, True, True, True], ignore_index=True)
     sizes, shares = group["size"].astype(float).tolist(), group["share"].tolist()
@@ -102,14 +105,21 @@ def flight(group: pd.DataFrame, last: bool) -> pd.DataFrame:
     flown = [i for i in range(len(sizes)) if i not in held]
     moved = [shares[i] for i in flown]
     fly([sizes[i] for i in flown], moved,
-        random.Random(f"{group.source[0]}|{group.block[0]}|{last}"))
+        random.Random(f"{group.source[0]}|{group.block[0]}|{blocks}"))
     for i, share in zip(flown, moved):
         shares[i] = share
-    if last:
+    if blocks == 1:
         land(sizes, shares)
     return group.assign(share=np.array(shares, float))
 
 
+def fly_blocks(units: DataFrame, blocks: int) -> DataFrame:
+    """All blocks of ``units`` after a flight each."""
+    return units.groupBy("source", "block").applyInPandas(
+        lambda group: flight(group, blocks),
+        UNIT.format(units.schema["doc_id"].dataType.simpleString()))
+
+
 def numbered_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text_hash`` and ``copy``, which number rows of equal id and text."""
     same = Window.partitionBy("doc_id", "text_hash").orderBy("source")
@@ -135,18 +145,21 @@ def mix(docs: DataFrame) -> DataFrame:
         [(s, r["size"], targets[s], targets[s] / r["size"] if r["size"] else 0.0,
           r.n // BLOCK + 1) for s, r in sources.items()],
         "of string, source_size long, target double, rate double, blocks long")
-    kind = UNIT.format(docs.schema["doc_id"].dataType.simpleString())
     whole = F.floor(F.col("rate") + EPSILON)
     planned = units.join(plan, units["source"].eqNullSafe(plan["of"]))
-    first = stored(
-        planned.select("doc_id", "source", "size", "text_hash", "copy",
-                       F.pmod(F.xxhash64("doc_id", "text_hash"), "blocks").alias("block"),
-                       F.greatest(F.col("rate") - whole, F.lit(0.0)).alias("share"))
-        .groupBy("source", "block").applyInPandas(lambda g: flight(g, False), kind), "flight")
+    flown = planned.select(
+        "doc_id", "source", "size", "text_hash", "copy",
+        F.pmod(F.xxhash64("doc_id", "text_hash"), "blocks").alias("block"),
+        F.greatest(F.col("rate") - whole, F.lit(0.0)).alias("share"))
     undecided = (F.col("share") > 0) & (F.col("share") < 1)
-    settled = first.filter(~undecided).unionByName(
-        first.filter(undecided).withColumn("block", F.lit(0).cast("long"))
-        .groupBy("source").applyInPandas(lambda g: flight(g, True), kind))
+    blocks = max((r.n // BLOCK + 1 for r in sources.values()), default=1)
+    done = []
+    while blocks > 1:
+        flown = stored(fly_blocks(flown, blocks), "flight")
+        done.append(flown.filter(~undecided))
+        flown = flown.filter(undecided).withColumn("block", F.floor(F.col("block") / MERGED))
+        blocks = -(-blocks // MERGED)
+    settled = reduce(DataFrame.unionByName, done, fly_blocks(flown, 1))
     return settled.join(plan, settled["source"].eqNullSafe(plan["of"])).select(
         "doc_id", "text_hash", "copy", "size", "source_size", "target",
         (whole + F.col("share")).cast("long").alias("repeats"))
