@@ -163,6 +163,12 @@ def test_mix_meets_targets_and_repeats_itself(docs, texts):
     assert sum(r.repeats for r in rows) == mixing.mixed_documents(docs).count()
 
 
+def test_mix_flies_again_until_a_source_has_one_block(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK", 40)
+    monkeypatch.setattr(mixing, "MERGED", 3)
+    test_mix_meets_targets_and_repeats_itself(docs, docs.collect())
+
+
 def test_source_targets_share_what_full_sources_leave():
     got = mixing.source_targets({"a": 10, "b": 100, None: 100})
     assert got == {"a": 30.0, "b": 120.0, None: 60.0}
@@ -186,6 +192,16 @@ def test_packing_keeps_every_token_in_order(docs, texts):
         assert sum(n for _, n in held) <= 64
 
 
+def test_remembered_words_encode_like_whole_texts():
+    encode = packing.encoder(packing.default_tokenizer())
+    # Made-up texts with marks, separators and letters that change when normalised.
+    texts = ["", "don't it's DON'T. a_. 3.14. 99%", "a.\x1cb.. c!", "\u0130stanbul \u0958 x",
+             "<|endoftext|> a<|startoftext|>|", "x y.\xa0z e\u0301 \u1112\u1161\u11ab", "a" * 5000]
+    for _ in range(2):
+        assert [ids.tolist() for ids in encode(texts)] == [
+            encode.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_best_cuts_cost_least():
     dice = random.Random(2)
     for _ in range(50):
