@@ -15,6 +15,7 @@ from array import array
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ BLOCK = 1 << 20
 MEMORY = 400_000
 #: Characters that Python takes for white space and tokenizers don't, and the words beside them.
 SEPARATORS, WORDS = re.compile("[\x1c-\x1f]"), re.compile("[^ \t\n\x0b\f\r]+")
+#: Punctuation at the end of a word, after a letter or digit.
+MARKS = re.compile(r"[.,!?;:*$%&#|](?<=[^\W_].)[.,!?;:*$%&#|]*(?!\S)")
 
 
 class WordEncoder:
@@ -46,42 +49,65 @@ class WordEncoder:
     looked up apart, so that the same word is not encoded once for every mark behind it.
     """
 
-    MARKS = ".,!?;:*$%&#|"
-
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, array] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.word_ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.word_ends[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
         self.sentence_ends = np.array(sorted(
-            i for t, i in self.tokenizer.get_vocab().items()
+            i for t, i in vocabulary.items()
             if t.removesuffix("</w>") and set(t.removesuffix("</w>")) <= set(".!?")), np.uint32)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no known words: their numbers, where each one's ids start, and all ids."""
+        self.known: dict[str, int] = {}
+        self.starts, self.ids = array("q", [0]), array("I")
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
-        split = [self.pieces(t) for t in texts]
         if len(self.known) > MEMORY:
-            self.known.clear()
-        new = list({p for pieces in split for p in pieces if p not in self.known})
-        for piece, made in zip(new, self.tokenizer.encode_batch_fast(
-                new, add_special_tokens=False)):
-            self.known[piece] = array("I", made.ids)
-        known, out = self.known, []
-        for pieces in split:
-            ids = array("I")
-            for p in pieces:
-                ids += known[p]
-            out.append(np.frombuffer(ids, np.uint32) if ids else np.empty(0, np.uint32))
-        return out
+            self.forget()
+        split = [self.pieces(t) for t in texts]
+        pieces = list(chain.from_iterable(split))
+        self.learn(list(set(pieces).difference(self.known)))
+        word = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        starts = np.frombuffer(self.starts, np.int64)
+        ids = np.frombuffer(self.ids or b"", np.uint32)
+        sizes = starts[word + 1] - starts[word]
+        ends = np.append(0, sizes.cumsum())
+        joined = ids[np.repeat(starts[word] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return np.split(joined, ends[np.cumsum([len(p) for p in split], dtype=int)[:-1]])
 
     def pieces(self, text: str) -> list[str]:
-        out = []
-        for word in text.split() if not SEPARATORS.search(text) else WORDS.findall(text):
-            if word[-1] in self.MARKS:
-                stem = word.rstrip(self.MARKS)
-                if stem and stem[-1].isalnum():
-                    out += (stem, word[len(stem):])
-                    continue
-            out.append(word)
-        return out
+        text = MARKS.sub(r" \g<0>", text)
+        return text.split() if not SEPARATORS.search(text) else WORDS.findall(text)
+
+    def learn(self, new: list[str]) -> None:
+        """Remember the ids of new pieces; plain words are encoded many at a time."""
+        plain = [p for p in new if p.isalpha()]
+        lines = [plain[at:at + 1000] for at in range(0, len(plain), 1000)]
+        for words, made in zip(lines, self.tokenizer.encode_batch_fast(
+                [" ".join(words) for words in lines], add_special_tokens=False)):
+            self.learn_words(words, made.ids)
+        self.learn_apart([p for p in new if not p.isalpha()])
+
+    def learn_words(self, words: list[str], made: list[int]) -> None:
+        """Words of letters end with a token marked so; where that doesn't add up, go one by one."""
+        ends = np.flatnonzero(self.word_ends[made]) + 1
+        if len(ends) != len(words):
+            self.learn_apart(words)
+            return
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.starts.frombytes((ends + len(self.ids)).tobytes())
+        self.ids.extend(made)
+
+    def learn_apart(self, pieces: list[str]) -> None:
+        for piece, made in zip(pieces, self.tokenizer.encode_batch_fast(
+                pieces, add_special_tokens=False)):
+            self.known[piece] = len(self.known)
+            self.ids.extend(made.ids)
+            self.starts.append(len(self.ids))
 
 
 @lru_cache(1)
@@ -94,15 +120,15 @@ def possible_cuts(ids: np.ndarray, ends: np.ndarray,
                   is_end: Callable[[np.ndarray], np.ndarray],
                   stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a window may end, and what each costs; ``ends`` are the documents' ends."""
-    sentences = np.flatnonzero(is_end(ids)) + 1
-    known = np.union1d(np.append(sentences, 0), ends)
+    cost = np.full(len(ids) + 1, -1)
+    cost[1:][is_end(ids)] = SENTENCE_CUT
+    cost[ends] = 0
+    known = np.append(0, np.flatnonzero(cost >= 0))
     gaps = np.diff(known)
-    extra = [np.arange(a + stride, a + n, stride)
-             for a, n in zip(known[:-1][gaps > stride], gaps[gaps > stride])]
-    at = np.unique(np.concatenate([known, *extra]))[1:]
-    cost = np.where(np.isin(at, sentences), SENTENCE_CUT, INNER_CUT)
-    cost[np.isin(at, ends)] = 0
-    return at, cost
+    for a, n in zip(known[:-1][gaps > stride].tolist(), gaps[gaps > stride].tolist()):
+        cost[a + stride:a + n:stride] = INNER_CUT
+    at = np.flatnonzero(cost >= 0)
+    return at, cost[at]
 
 
 def best_cuts(at: list[int], cost: list[int], length: int) -> list[int]:
