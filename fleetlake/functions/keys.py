@@ -10,15 +10,15 @@ from fleetlake.session import checkpoint_root
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per ``keys`` value: the row with the greatest ``order`` tuple.
 
-    Expressed as an aggregation (``max_by``) so that Spark combines partially
-    on the map side before shuffling: a hot key shrinks to one row per task
-    instead of sending all its copies to one reducer.  A NULL key forms one
-    group.  Columns keep their order.
+    Spark limits each task to one row per key before it shuffles (the plan's
+    ``WindowGroupLimit``), so a hot key doesn't send all its copies to one
+    reducer, and columns that nobody reads later are never shuffled.  NULL keys
+    form one group.  Keys come first; the other columns keep their order.
     """
     payload = [c for c in df.columns if c not in keys]
-    latest = (df.groupBy(*keys)
-                .agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("_latest")))
-    return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in payload])
+    newest = Window.partitionBy(*keys).orderBy(*[c.desc_nulls_last() for c in order])
+    return (df.withColumn("_age", F.row_number().over(newest)).filter("_age = 1")
+            .select(*keys, *payload))
 
 
 def small_dimension_keys(df: DataFrame, order: list[Column], name: str) -> DataFrame:

@@ -121,14 +121,15 @@ def open_failures_as_of(failures: DataFrame, repairs: DataFrame, as_of) -> DataF
 
 def fleet_as_of(dim_truck: DataFrame, as_of) -> DataFrame:
     """Each truck's version valid on date ``as_of``, with status and site totals."""
-    from pyspark.sql import Window
     d = F.lit(as_of).cast("date")
     valid = dim_truck.filter((F.col("effective_start_date") <= d)
                              & (F.col("effective_end_date").isNull()
                                 | (d < F.col("effective_end_date"))))
-    return valid.select(
-        "truck_id", "truck_sk", "status", "home_site_id", "capacity_tons",
-        F.count(F.lit(1)).over(Window.partitionBy("status")).cast("bigint")
-        .alias("trucks_with_status"),
-        F.coalesce(F.sum("capacity_tons").over(Window.partitionBy("home_site_id")),
-                   F.lit(None).cast("double")).alias("site_capacity_tons"))
+    by_status = valid.groupBy(F.col("status").alias("_status")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("trucks_with_status"))
+    by_site = valid.groupBy(F.col("home_site_id").alias("_site")).agg(
+        F.sum("capacity_tons").alias("site_capacity_tons"))
+    return (valid.join(by_status, F.col("status").eqNullSafe(F.col("_status")))
+            .join(by_site, F.col("home_site_id").eqNullSafe(F.col("_site")))
+            .select("truck_id", "truck_sk", "status", "home_site_id", "capacity_tons",
+                    "trucks_with_status", "site_capacity_tons"))

@@ -13,10 +13,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 HEALTH_FEATURES = ["equipment_age_days", "avg_temperature", "vibration_level",
                    "maintenance_count"]
+#: Bands of equal width that split the scores from 0 to 1 where they must be ordered.
+SCORE_BANDS = 1000
 
 
 def complete(columns: list[str]):
@@ -64,14 +66,25 @@ def exact_auc(scored: DataFrame, group: list[str]) -> DataFrame:
     """Area under the ROC curve per group, exact, ties counted half.
 
     Scores are first reduced to (group, score) counts of positives and
-    negatives, so the ordered pass runs over distinct scores, not rows.
+    negatives.  Those are ordered within narrow bands of scores, each of which
+    adds the negatives of all lower bands.
     """
     per_score = scored.groupBy(*group, "failure_probability").agg(
         F.count_if(F.col("label") == 1.0).alias("pos"),
-        F.count_if(F.col("label") == 0.0).alias("neg"))
-    w = (Window.partitionBy(*group).orderBy("failure_probability")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+        F.count_if(F.col("label") == 0.0).alias("neg")).withColumn(
+        "_band", F.coalesce(F.floor(F.col("failure_probability") * SCORE_BANDS), F.lit(-1)))
+
+    def below(part: list[str], order: str) -> Column:
+        return F.coalesce(F.sum("neg").over(
+            Window.partitionBy(*part).orderBy(order)
+            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    bands = (per_score.groupBy(*group, "_band").agg(F.sum("neg").alias("neg"))
+             .select(*[F.col(c).alias(f"_of_{c}") for c in [*group, "_band"]],
+                     below(group, "_band").alias("_lower")))
+    same_band = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*group, "_band"]]
+    ranked = per_score.join(bands, same_band).withColumn(
+        "neg_below", F.col("_lower") + below([*group, "_band"], "failure_probability"))
     return ranked.groupBy(*group).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_num"),
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n")

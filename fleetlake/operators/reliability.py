@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from fleetlake.functions.keys import surrogate_keys
 from fleetlake.functions.timestamps import month_start
 from fleetlake.operators.facts import duration_hours, parts_cost
 
@@ -24,7 +25,10 @@ def _usable_duration():
 
 
 def truck_reliability(recurrence: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Per truck: failures, MTBF, MTTR, repeat failures and a failure-count rank."""
+    """Per truck: failures, MTBF, MTTR, repeat failures and a failure-count rank.
+
+    Only the distinct failure counts are ranked in one task, never the trucks.
+    """
     f = (recurrence.filter(F.col("truck_id").isNotNull()
                            & F.col("failure_timestamp").isNotNull())
          .groupBy("truck_id")
@@ -33,13 +37,15 @@ def truck_reliability(recurrence: DataFrame, repairs: DataFrame) -> DataFrame:
               F.count_if("is_repeat_failure").alias("repeat_failures")))
     mttr = (repair_durations(repairs).groupBy(F.col("truck_id").alias("_t"))
             .agg(F.avg(_usable_duration()).alias("mttr_hours")))
-    joined = f.join(mttr, f["truck_id"] == mttr["_t"], "left")
+    ranks = f.select(F.col("failures").alias("_count")).distinct().withColumn(
+        "failure_rank", F.row_number().over(Window.orderBy(F.desc("_count"))).cast("int"))
+    joined = (f.join(mttr, f["truck_id"] == mttr["_t"], "left")
+              .join(ranks, F.col("failures") == F.col("_count")))
     return joined.select(
         "truck_id", F.col("failures").cast("bigint").alias("failures"), "mtbf_hours",
         "mttr_hours", F.col("repeat_failures").cast("bigint").alias("repeat_failures"),
         (F.col("repeat_failures") / F.col("failures")).alias("repeat_failure_rate"),
-        F.dense_rank().over(Window.orderBy(F.desc("failures"))).cast("int")
-        .alias("failure_rank"))
+        "failure_rank")
 
 
 def fleet_reliability(recurrence: DataFrame, repairs: DataFrame,
@@ -100,16 +106,17 @@ def fleet_triage(open_failures: DataFrame, as_of) -> DataFrame:
               F.max(F.when(sev_rank > 0, sev_rank)).alias("_worst"),
               F.min("failure_timestamp").alias("oldest_failure_timestamp")))
     as_of_col = F.lit(as_of).cast("timestamp")
-    worst = F.element_at(F.array(*[F.lit(s) for s in SEVERITY_ORDER]), F.col("_worst").cast("int"))
-    order = Window.orderBy(F.desc_nulls_last("_worst"),
-                           F.asc_nulls_last("oldest_failure_timestamp"), F.asc("truck_id"))
-    return g.select(
+    worst = F.get(F.array(*[F.lit(s) for s in SEVERITY_ORDER]), F.col("_worst").cast("int") - 1)
+    ranked = surrogate_keys(g, [F.desc_nulls_last("_worst"),
+                                F.asc_nulls_last("oldest_failure_timestamp"), F.asc("truck_id")],
+                            "triage_rank")
+    down = ranked.agg(F.count(F.lit(1)).cast("bigint").alias("fleet_down_trucks"))
+    return ranked.crossJoin(F.broadcast(down)).select(
         "truck_id", F.col("open_failures").cast("bigint"), worst.alias("worst_severity"),
         "oldest_failure_timestamp",
         ((F.unix_micros(as_of_col) - F.unix_micros("oldest_failure_timestamp"))
          / F.lit(3_600_000_000.0)).alias("hours_down"),
-        F.row_number().over(order).cast("int").alias("triage_rank"),
-        F.count(F.lit(1)).over(Window.partitionBy()).cast("bigint").alias("fleet_down_trucks"))
+        "triage_rank", "fleet_down_trucks")
 
 
 def vendor_performance(outcomes: DataFrame, repairs: DataFrame,

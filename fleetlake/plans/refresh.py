@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlake.operators import revenue as rev
 from fleetlake.operators.audits import quarantine_events, rule_violation_counts
+from fleetlake.operators.downtime import dim_downtime_cause
 from fleetlake.plans.maintenance import MaintenanceModel
 from fleetlake.plans.revenue import RevenueModel
 from fleetlake.plans.upserts import apply_trip_changes, read_current_trips
@@ -66,8 +67,12 @@ def ingest_bronze(spark: SparkSession, landing: str, warehouse: str, fmt: str =
 
 def maintenance_update(spark: SparkSession, landing: str, warehouse: str,
                        snapshots: DataFrame, fmt: str = "parquet",
-                       database: str = "maintenance") -> DataFrame:
-    """Ingest new files, rebuild silver and gold, and return (table_name, row_count)."""
+                       database: str = "maintenance",
+                       outages: DataFrame | None = None) -> DataFrame:
+    """Ingest new files, rebuild silver and gold, and return (table_name, row_count).
+
+    The causes of downtime are published where ``outages`` are given.
+    """
     ingest_bronze(spark, landing, warehouse, fmt)
     bronze_path = os.path.join(warehouse, "maintenance_events_bronze")
     bronze = spark.read.parquet(bronze_path)
@@ -93,6 +98,9 @@ def maintenance_update(spark: SparkSession, landing: str, warehouse: str,
         stored.__dict__[name] = put(name, getattr(stored, name), "gold")
     for name in ["fact_failure_event", "fact_repair_event", "current_open_failures"]:
         put(name, getattr(stored, name), "gold")
+    if outages is not None:
+        publish(spark, dim_downtime_cause(failures, outages), warehouse, "dim_downtime_cause",
+                "gold", database)
     record_rule_counts(spark, model, warehouse)
     rows = [(n, int(counts[n])) for n, _ in MAINTENANCE_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
