@@ -35,24 +35,30 @@ def labelled_readings(health: DataFrame) -> DataFrame:
             .withColumn("label", F.col("will_fail").cast("double")))
 
 
-def train_failure_classifier(train: DataFrame, trees: int = 20, depth: int = 5,
-                             seed: int = 42) -> PipelineModel:
-    """Random forest on the four condition features."""
+def train_failure_classifier(train: DataFrame, trees: int = 20, depth: int = 5, seed: int = 42,
+                             features: list[str] = HEALTH_FEATURES,
+                             label: str = "label") -> PipelineModel:
+    """Random forest that predicts ``label`` (0 or 1) from the columns ``features``."""
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=HEALTH_FEATURES, outputCol="features", handleInvalid="keep"),
-        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees,
+        VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
+        RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees,
                                maxDepth=depth, seed=seed),
     ])
     return pipeline.fit(train)
 
 
+def model_features(model: PipelineModel) -> list[str]:
+    """The columns that a trained classifier reads."""
+    return model.stages[0].getInputCols()
+
+
 def score_readings(model: PipelineModel, readings: DataFrame) -> DataFrame:
     """Add ``failure_probability``, ``prediction`` and ``failure_risk``.
 
     Rows lacking a feature keep NULL scores.
     """
     scored = model.transform(readings)
-    ok = complete(HEALTH_FEATURES)
+    ok = complete(model_features(model))
     prob = F.when(ok, vector_to_array(F.col("probability"))[1])
     return (scored.withColumn("failure_probability", prob)
             .drop("features", "rawPrediction", "probability", "prediction")
@@ -104,7 +110,7 @@ def classifier_summary(model: PipelineModel, labelled: DataFrame) -> DataFrame:
 def feature_importance(model: PipelineModel, spark) -> DataFrame:
     """Normalized forest importances per feature, ranked highest first."""
     importances = model.stages[-1].featureImportances.toArray().tolist()
-    rows = list(zip(HEALTH_FEATURES, [float(x) for x in importances]))
+    rows = list(zip(model_features(model), [float(x) for x in importances]))
     df = spark.createDataFrame(rows, "feature string, importance double")
     return df.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("importance"), F.asc("feature"))).cast("int"))

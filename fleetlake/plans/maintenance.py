@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import (audits, dimensions, downtime, exploration, facts,
+from fleetlake.operators import (audits, diagnosis, dimensions, downtime, exploration, facts,
                                  reliability, silver)
 from fleetlake.sources import export
 from fleetlake.session import new_work_dir
@@ -361,3 +361,14 @@ def fleet_as_of_table(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     if as_of is None:
         as_of = m.snapshots.agg(F.to_date(F.max("extracted_at"))).first()[0]
     return facts.fleet_as_of(m.dim_truck, as_of)
+
+
+def root_cause_candidates_table(spark: SparkSession, root: str) -> DataFrame:
+    """Circumstances under which a failure type is more frequent than its share explains."""
+    m = MaintenanceModel(spark, root)
+    return diagnosis.root_cause_candidates(m.failures, m.repairs)
+
+
+def event_revisions_table(spark: SparkSession, root: str) -> DataFrame:
+    """Fields that changed between deliveries of the same event."""
+    return diagnosis.event_revisions(MaintenanceModel(spark, root).lines)

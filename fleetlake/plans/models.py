@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetlake.operators import ml
+from fleetlake.operators import forecasts, ml
 from fleetlake.operators.reliability import repair_durations
 from fleetlake.plans.maintenance import MaintenanceModel
 from fleetlake.session import new_work_dir
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import read_table, stored
 
 SCORE_COLUMNS = ["reading_id", "truck_id", "prediction", "failure_probability", "failure_risk"]
 
@@ -74,8 +74,9 @@ def estimate_repair_cost_table(spark: SparkSession, root: str,
     training = ml.repair_cost_training_rows(repairs).cache()
     model = ml.estimate_repair_cost(training)
     model.write().overwrite().save(model_path or new_work_dir(spark, "repair-cost-model"))
-    out = ml.regression_terms(model, training)
-    return out
+    terms = ml.regression_terms(model, training)
+    training.unpersist()
+    return terms
 
 
 def equipment_features_table(spark: SparkSession, root: str) -> DataFrame:
@@ -87,3 +88,88 @@ def failure_labels_table(spark: SparkSession, root: str, days: int = 7) -> DataF
     m = MaintenanceModel(spark, root)
     features = ml.equipment_features(m.failures, repair_durations(m.repairs))
     return ml.failure_labels(features, m.failures, days)
+
+
+#: Lets a classifier know both classes even if the training rows hold only one.
+BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "will_fail"}}
+
+
+def failure_forecast_table(spark: SparkSession, root: str, model_path: str | None = None,
+                           target: str | None = None, days: int = 7) -> DataFrame:
+    """Forecast which trucks fail within ``days`` days; saves the model and the forecast.
+
+    Covers the last 28 labelled days and all days after them, from a model of outcomes known
+    before.  Without such outcomes the forecast is NULL.
+    """
+    m = MaintenanceModel(spark, root)
+    failures = stored(m.failures, "forecast-failures")
+    features = stored(ml.equipment_features(failures, repair_durations(m.repairs)),
+                      "forecast-features")
+    labels = ml.failure_labels(features, failures, days)
+    rows = forecasts.with_model_inputs(stored(
+        features.join(labels, ["truck_id", "feature_date"], "left"), "forecast-rows"))
+    start = rows.filter("will_fail IS NOT NULL").agg(
+        F.date_sub(F.max("feature_date"), 27)).first()[0]
+    known = rows.filter(F.col("will_fail").isNotNull()
+                        & (F.date_add("feature_date", days) <= F.lit(start).cast("date")))
+    pending = rows.filter(F.col("feature_date") >= F.lit(start).cast("date"))
+    if known.isEmpty():
+        scores = pending.withColumns({"failure_probability": F.lit(None).cast("double"),
+                                      "failure_risk": F.lit(None).cast("string")})
+    else:
+        training = forecasts.in_fixed_order(known, ["truck_id", "feature_date"]).withColumn(
+            "label", F.col("will_fail").cast("double").alias("label", metadata=BINARY_LABEL))
+        model = ml.train_failure_classifier(training, features=forecasts.MODEL_INPUTS)
+        model.write().overwrite().save(model_path or new_work_dir(spark, "forecast-model"))
+        scores = ml.score_readings(model, pending)
+    out = target or new_work_dir(spark, "failure-forecast")
+    scores.select("truck_id", "feature_date", "will_fail", "failure_probability",
+                  "failure_risk").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def estimates(model_fit, training: DataFrame, keys: list[str], rows: DataFrame, path: str,
+              ) -> DataFrame:
+    """``rows`` with ``estimate``, never negative, from a model that is fitted and saved.
+
+    Without any training rows the estimate is 0.
+    """
+    if training.isEmpty():
+        return rows.withColumn("estimate", F.lit(0.0))
+    model = model_fit(forecasts.in_fixed_order(training, keys))
+    model.write().overwrite().save(path)
+    return model.transform(rows).withColumn("estimate", F.greatest("estimate", F.lit(0.0)))
+
+
+def estimate_next_failure_table(spark: SparkSession, root: str,
+                                model_path: str | None = None) -> DataFrame:
+    """Days until each truck's next failure: for its latest day and all of the last 28 days."""
+    m = MaintenanceModel(spark, root)
+    failures = stored(m.failures, "next-failure-events")
+    features = ml.equipment_features(failures, repair_durations(m.repairs))
+    rows = forecasts.with_model_inputs(stored(
+        forecasts.days_to_next_failure(features, failures), "next-failure-rows"))
+    end = failures.agg(F.to_date(F.max("failure_timestamp"))).first()[0]
+    start = F.date_sub(F.lit(end).cast("date"), 28)
+    latest = rows.groupBy("truck_id").agg(F.max("feature_date").alias("latest"))
+    wanted = rows.join(latest, "truck_id").filter(
+        (F.col("feature_date") >= start) | (F.col("feature_date") == F.col("latest")))
+    return estimates(forecasts.fit_next_failure, rows.filter(F.col("next_failure") < start),
+                     ["truck_id", "feature_date"], wanted,
+                     model_path or new_work_dir(spark, "next-failure-model")).select(
+        "truck_id", "feature_date", "days_to_failure", F.col("estimate").alias("estimated_days"))
+
+
+def estimate_repair_duration_table(spark: SparkSession, root: str,
+                                   model_path: str | None = None) -> DataFrame:
+    """Repair hours of open failures and of those of the last 14 days, from earlier repairs."""
+    m = MaintenanceModel(spark, root)
+    rows = stored(forecasts.repair_hours(m.failures, m.repairs), "repair-hours")
+    end = rows.agg(F.to_date(F.max("failure_timestamp"))).first()[0]
+    start = F.date_sub(F.lit(end).cast("date"), 14).cast("timestamp")
+    training = rows.filter((F.col("last_repair_end") < start) & (F.col("actual_hours") >= 0))
+    wanted = rows.filter(F.col("is_open") | (F.col("failure_timestamp") >= start))
+    return estimates(forecasts.fit_repair_hours, training, ["event_id"], wanted,
+                     model_path or new_work_dir(spark, "repair-hours-model")).select(
+        "event_id", "failure_id", "truck_id", "actual_hours",
+        F.col("estimate").alias("estimated_hours"))

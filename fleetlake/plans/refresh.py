@@ -19,6 +19,7 @@ from fleetlake.operators.downtime import dim_downtime_cause
 from fleetlake.plans.maintenance import MaintenanceModel
 from fleetlake.plans.revenue import RevenueModel
 from fleetlake.plans.upserts import apply_trip_changes, read_current_trips
+from fleetlake.plans.versioned import current_version
 from fleetlake.sources.events import bronze_events
 from fleetlake.streaming.sources import landed_lines_stream
 
@@ -31,6 +32,34 @@ MAINTENANCE_TABLES = [
     ("current_open_failures", "gold"),
 ]
 
+# What each published table holds; stored as the table's comment.
+TABLE_COMMENTS = {
+    "maintenance_events_bronze": "Every landed maintenance event line, as sent",
+    "maintenance_events_clean": "The latest valid copy of each maintenance event",
+    "quarantine_events": "Events removed by quality rules, with the rules they broke",
+    "failure_events": "Truck failures with diagnostics, place and weather",
+    "repair_events": "Truck repairs with timing, vendor, technicians and parts",
+    "dim_date": "Calendar of the dates of failures and repairs",
+    "dim_truck": "Trucks, one row for each period in which nothing tracked changed",
+    "dim_site": "Sites where trucks failed",
+    "dim_failure_type": "Types of failure",
+    "dim_vendor": "Repair vendors",
+    "dim_weather_condition": "Weather conditions seen at failures",
+    "dim_downtime_cause": "Causes of downtime: failure types and other outages",
+    "fact_failure_event": "One row for each failure, with dimension keys and sensor readings",
+    "fact_repair_event": "One row for each repair, with dimension keys, parts cost and duration",
+    "current_open_failures": "Failures that no repair addresses yet",
+    "current_trips": "The latest version of each trip",
+    "dim_driver": "Drivers",
+    "dim_customer": "Customers",
+    "dim_pricing_model": "Pricing models and their rate units",
+    "dim_job": "Jobs",
+    "dim_job_type": "Types of job",
+    "fact_trip": "One row for each trip, with dimension keys, revenue, cost and miles",
+    "fact_truck_day": "Revenue, cost and miles of each truck and day",
+    "fact_job": "Revenue, cost and margin of each job",
+}
+
 
 def publish(spark: SparkSession, df: DataFrame, warehouse: str, name: str, layer: str,
             database: str) -> DataFrame:
@@ -52,7 +81,7 @@ def register(spark: SparkSession, path: str, name: str, layer: str, database: st
     spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE {database}.{name}")
     spark.sql(f"ALTER TABLE {database}.{name} SET TBLPROPERTIES ('layer' = '{layer}')")
-    spark.sql(f"COMMENT ON TABLE {database}.{name} IS '{name.replace('_', ' ')} ({layer})'")
+    spark.sql(f"COMMENT ON TABLE {database}.{name} IS '{TABLE_COMMENTS.get(name, name)}'")
 
 
 def ingest_bronze(spark: SparkSession, landing: str, warehouse: str, fmt: str = "parquet"):
@@ -128,6 +157,8 @@ def revenue_update(spark: SparkSession, warehouse: str, trip_batches: list[DataF
     for i, batch in enumerate(trip_batches):
         apply_trip_changes(spark, trips_path, batch, first_batch_number + i)
     trips = read_current_trips(spark, trips_path)
+    register(spark, f"{trips_path}/v={current_version(spark, trips_path)}", "current_trips",
+             "silver", database)
     model = RevenueModel(spark, root, trips=trips, maintenance=maintenance)
     counts = {"current_trips": trips.count()}
     for name in REVENUE_TABLES[1:]:

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import revenue, scorecards
+from fleetlake.operators import haulage, revenue, scorecards
 from fleetlake.operators.reliability import repair_durations
 from fleetlake.plans.maintenance import MaintenanceModel
 from fleetlake.sources.tables import read_table
@@ -152,3 +152,21 @@ def truck_scorecard_table(spark: SparkSession, root: str) -> DataFrame:
     m = r.maintenance
     return scorecards.truck_scorecard(m.failures, repair_durations(m.repairs),
                                       m.fact_truck_downtime, r.trips)
+
+
+def customer_billing_table(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly customer bills from the whole trip change feed."""
+    r = RevenueModel(spark, root)
+    return haulage.customer_billing(r.table("trips"), r.jobs, r.table("customers"))
+
+
+def empty_runs_table(spark: SparkSession, root: str) -> DataFrame:
+    """Empty against loaded miles per truck and month."""
+    r = RevenueModel(spark, root)
+    return haulage.empty_runs(r.trips, r.table("sites"))
+
+
+def downtime_cost_table(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue lost to unplanned downtime per truck and cause."""
+    r = RevenueModel(spark, root)
+    return haulage.downtime_cost(r.maintenance.fact_truck_downtime, r.trips)
