@@ -54,7 +54,7 @@ def great_circle_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -
     half_lat, half_lon = F.radians(lat2 - lat1) / 2, F.radians(lon2 - lon1) / 2
     chord = (F.sin(half_lat) ** 2
              + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.sin(half_lon) ** 2)
-    return 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    return 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))
 
 
 def empty_runs(trips: DataFrame, sites: DataFrame) -> DataFrame:
