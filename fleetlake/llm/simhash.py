@@ -44,16 +44,23 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
+def with_text_hash(docs: DataFrame) -> DataFrame:
+    """Adds ``text_hash``, which tells rows apart that share an id or have none."""
+    return docs.withColumn("text_hash", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
+
+
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (as a signed long) of every row."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (as a signed long) of every row."""
     def taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t, shingle) for t in batch.column(1).to_pylist()],
+            prints = np.array([fingerprint(t, shingle) for t in batch.column(2).to_pylist()],
                               np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(prints.view(np.int64))],
+                ["doc_id", "text_hash", "fingerprint"])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(taken, f"doc_id {kind}, fingerprint long")
+    return with_text_hash(docs).select("doc_id", "text_hash", "text").mapInArrow(
+        taken, f"doc_id {kind}, text_hash binary, fingerprint long")
 
 
 #: For each syndrome but 0, the 15 pairs of the positions 1 to 31 that have it, as bit masks.
@@ -166,27 +173,40 @@ def linked(prints: DataFrame) -> DataFrame:
         .repartition("anchor").mapInArrow(compare, "a long, b long"))
 
 
-def connect(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The smallest ``label`` reachable from each linked ``node``.
+def connect(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the smallest node reachable from it as ``label``.
 
-    ``nodes`` has a row per node with a label of its own.  Labels pass along links and then
-    jump to the label of the node they name, so long chains shorten by half each time.
+    Labels pass along links and then jump to the label of the node they name, so long chains
+    shorten by half each time.
     """
     both = stored(links.union(links.select("b", "a")).toDF("a", "b").distinct(), "links")
-    now = stored(nodes.join(both.select(F.col("a").alias("node")).distinct(), "node")
-                 .select("node", "label", F.col("label").alias("own")), "labels")
+    now = stored(both.select(F.col("a").alias("node")).distinct()
+                 .withColumn("label", F.col("node")), "labels")
     while True:
         passed = both.join(now, both["a"] == now["node"]).groupBy("b").agg(F.min("label")
                                                                            .alias("near"))
         nearer = now.join(passed, now["node"] == passed["b"]).select(
-            "node", "own", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+            "node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
         nearer = stored(nearer, "labels")
-        named = nearer.select(F.col("own").alias("name"), F.col("label").alias("jump"))
+        named = nearer.select(F.col("node").alias("name"), F.col("label").alias("jump"))
         after = stored(nearer.join(named, nearer["label"] == named["name"]).select(
-            "node", F.least("label", "jump").alias("label"), "own", "old"), "labels")
+            "node", F.least("label", "jump").alias("label"), "old"), "labels")
         if after.filter("label != old").isEmpty():
             return after.select("node", "label")
-        now = after.select("node", "label", "own")
+        now = after.select("node", "label")
+
+
+def grouped(prints: DataFrame) -> DataFrame:
+    """Each distinct ``fingerprint``, its group's ``label`` and the ``first`` of its own rows.
+
+    Rows come in the order of their ids, NULL last, and then of their texts' hashes.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(row).alias("first")),
+                      "distinct-fingerprints")
+    groups = connect(linked(distinct))
+    return distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", F.coalesce("label", "fingerprint").alias("label"), "first")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
@@ -196,12 +216,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     a group's smallest unless the group has no other.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")),
-                      "distinct-fingerprints")
-    groups = connect(distinct.filter("first is not null").select(
-        F.col("fingerprint").alias("node"), F.col("first").alias("label")), linked(distinct))
-    final = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", F.coalesce("label", "first").alias("component_id"))
+    groups = grouped(prints)
+    least = groups.groupBy("label").agg(F.min("first").alias("least"))
+    final = groups.join(least, "label").select(
+        "fingerprint", F.col("least.doc_id").alias("component_id"))
     return prints.join(final, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -213,9 +231,10 @@ def near_duplicates_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group; of equal ids one row."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi") \
-        .dropDuplicates(["doc_id"])
+    """One row of ``docs`` for each group: that with the smallest id, then text hash."""
+    kept = grouped(fingerprints(docs)).groupBy("label").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    rows = with_text_hash(docs)
+    return rows.join(kept, rows["doc_id"].eqNullSafe(kept["kept_id"])
+                     & (rows["text_hash"] == kept["kept_hash"]), "left_semi") \
+        .dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")

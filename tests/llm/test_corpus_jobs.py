@@ -128,6 +128,19 @@ def test_simhash_groups_equal_all_pairs(docs, texts):
     assert kept == set(group.tolist())
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    dice = random.Random(4)
+    # Made-up texts; the last two differ in a few words of many, so they are near duplicates.
+    texts = [" ".join(f"w{dice.randrange(10**6)}" for _ in range(400)) for _ in range(5)]
+    bits = lambda t: (simhash.fingerprint(t) ^ simhash.fingerprint(texts[4])).bit_count()
+    near = next(t for n in range(400) if 0 < bits(t := texts[4] + " end" * (n % 9) + f" {n}") <= 3)
+    docs = spark.createDataFrame(list(zip([None, None, 1, 1, 1, 1], [*texts, near])),
+                                 "doc_id long, text string")
+    kept = [r.text for r in simhash.one_of_each_group(docs).collect()]
+    assert len(kept) == 5 and set(texts[:4]) < set(kept)
+    assert simhash.near_duplicate_groups(docs).count() == 6
+
+
 def test_anchors_connect_dense_and_sparse_fingerprints():
     dice = np.random.default_rng(3)
     far = dice.integers(0, 1 << 63, 300, np.uint64)
