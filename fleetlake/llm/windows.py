@@ -8,6 +8,10 @@ neighbouring suffixes: each string is filed under the ``GRAM`` bytes in it with
 which equal strings choose alike.  Stretches without a partner end there, and of equal stretches all
 but the first are repeated as a whole.  What remains, stretches that agree in part, is sorted
 suffix by suffix, eight bytes a pass from the most significant on; a suffix that is alone drops out.
+
+Where many texts hold a passage amid different text, the stretches at its edges share a gram but all
+differ.  Such grams are found in a sample of the texts, and each string under them is dealt out by its
+own hash instead, so no task has to hold them together.  The sample decides only where strings meet.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from fleetlake.sources.tables import read_table, stored
 
 LENGTH = 100
 GRAM = 24
+#: One text in so many is sampled; a gram with so many different stretches there is dealt out by string.
+SAMPLE, CROWDED = 64, 100
 #: Bytes of text handled at once in a task.
 CHUNK = 1 << 21
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -39,7 +45,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """Hash of the ``width`` bytes from each position on, built from spans of half the size."""
-    made, have, span = None, 0, (data.astype(np.uint64) + np.uint64(1)) * ODD
+    # Mixed before they are added up, or pairs such as "ff" and "gc" would hash alike.
+    made, have, span = None, 0, mixed(np.arange(1, 257, dtype=np.uint64) * ODD)[data]
     size = 1
     while size <= width:
         if width & size:
@@ -59,9 +66,10 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - size)], values[width - size:])
 
 
-def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def stretches(texts: list[bytes], crowded: np.ndarray) -> tuple[np.ndarray, ...]:
     """Stretches of strings with the same smallest gram: text, first and last start, gram, hash,
-    and bytes from the first start to the gram."""
+    and bytes from the first start to the gram.  Under a crowded gram each string is a stretch,
+    with its own hash in place of the gram."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
     begins = sizes.cumsum() - sizes
@@ -77,11 +85,18 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     if not len(first):
         return tuple(np.empty(0, np.int64) for _ in range(6))
-    ends = np.flatnonzero(inside & np.r_[new[1:] | ~inside[1:], True])
     whole = span_hashes(data, LENGTH)
+    gram = grams[at[first]]
+    apart = np.isin(gram, crowded)
+    if apart.any():
+        single = apart[np.maximum(new.cumsum() - 1, 0)] & inside
+        new |= single
+        first = np.flatnonzero(new)
+        gram = np.where(single[first], whole[first], grams[at[first]])
+    ends = np.flatnonzero(inside & np.r_[new[1:] | ~inside[1:], True])
     stretch = mixed(whole[first] * np.uint64(7) + whole[ends]) + (ends - first).astype(np.uint64)
     return (of[first], first - begins[of[first]], ends - begins[of[first]],
-            grams[at[first]].view(np.int64), stretch.view(np.int64), at[first] - first)
+            gram.view(np.int64), stretch.view(np.int64), at[first] - first)
 
 
 def repeats(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -107,10 +122,24 @@ def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, lis
         yield ids, hashes, texts
 
 
-def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def crowded_grams(texts: DataFrame) -> np.ndarray:
+    """Grams that many different stretches share, from a sample of the texts."""
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, some in chunked(batches):
+            _, _, _, gram, stretch, _ = stretches(some, np.empty(0, np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(stretch)],
+                                             ["gram", "stretch"])
+
+    shared = (texts.filter(F.pmod("text_hash", F.lit(SAMPLE)) == 0)
+              .mapInArrow(sampled, "gram long, stretch long").distinct().groupBy("gram").count()
+              .filter(F.col("count") >= CROWDED).select("gram").toPandas())
+    return shared.gram.to_numpy(np.int64).view(np.uint64)
+
+
+def deal(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """First pass: all stretches, those that repeat within the chunk already marked."""
     for ids, hashes, texts in chunked(batches):
-        of, first, last, gram, stretch, ahead = stretches(texts)
+        of, first, last, gram, stretch, ahead = stretches(texts, crowded)
         rows = pd.DataFrame({"doc_id": np.array(ids, np.int64)[of],
                              "text_hash": np.array(hashes, np.int64)[of], "first": first,
                              "last": last, "gram": gram, "stretch": stretch, "ahead": ahead})
@@ -123,6 +152,12 @@ def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # These are settled; a key of their own keeps a frequent passage out of one task.
             rows.loc[some.index[repeated], "gram"] = some.doc_id[repeated] * 31 + some["first"][
                 repeated]
+            # Neighbours that are settled go on as one.
+            goes = rows.repeated.to_numpy()
+            joined = np.r_[False, goes[1:] & goes[:-1] & (of[1:] == of[:-1])
+                           & (first[1:] == last[:-1] + 1)]
+            begins = np.flatnonzero(~joined)
+            rows = rows.iloc[begins].assign(last=last[np.r_[begins[1:], len(rows)] - 1])
         yield pa.RecordBatch.from_pandas(rows.astype({"first": "int32", "last": "int32",
                                                       "ahead": "int32"}), preserve_index=False)
 
@@ -247,8 +282,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = stored(texts.mapInArrow(deal, STRETCH).repartition("gram").mapInArrow(match, STRETCH),
-                   "stretches")
+    crowded = docs.sparkSession.sparkContext.broadcast(crowded_grams(texts))
+    found = stored(texts.mapInArrow(lambda batches: deal(batches, crowded.value), STRETCH)
+                   .repartition("gram").mapInArrow(match, STRETCH), "stretches")
     packed = texts.select("doc_id", "text_hash",
                           F.pandas_udf(packed_texts, "binary")("text").alias("packed"))
     passages = packed.join(by_text(found.filter("not repeated"), "first", "last", "gram", "ahead"),

@@ -264,6 +264,32 @@ def test_repeated_passages_go(docs, texts):
         assert found[i].n_spans == len(re.findall(b"\1+", bytes(gone)))
 
 
+def test_similar_strings_hash_apart():
+    pairs = np.array([(a, b) for a in range(256) for b in range(256)], np.uint8)
+    assert len(np.unique(windows.span_hashes(pairs.ravel(), 2)[::2])) == 1 << 16
+
+
+def test_a_passage_amid_different_texts_is_spread(spark, monkeypatch):
+    dice = random.Random(5)
+    # Made up: one passage in every text, different letters around it.
+    other = lambda: "".join(dice.choices("abcdefgh ", k=dice.randint(90, 200)))
+    passage = other() + other()
+    texts = [other() + passage + other() for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(windows, "SAMPLE", 2, raising=False)
+    monkeypatch.setattr(windows, "CROWDED", 20, raising=False)
+    whole = windows.sort_passages
+
+    def watched(batches):
+        held = list(batches)
+        most = Counter(g for b in held for g in b.column("gram").to_pylist())
+        assert max(most.values(), default=0) < 150
+        yield from whole(iter(held))
+
+    monkeypatch.setattr(windows, "sort_passages", watched)
+    test_repeated_passages_go(docs, texts)
+
+
 def test_fingerprints_tell_edits(docs, texts):
     rows = fingerprints.with_successor(fingerprints.fingerprints(docs)).collect()
     assert len(rows) == len(texts)
