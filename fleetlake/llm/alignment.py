@@ -33,8 +33,9 @@ from fleetlake.sources.tables import read_table, stored
 
 #: Characters of a range, and how many fragments one reduction joins.
 RANGE, FAN = 1 << 16, 8
-#: Stretches that a task remembers.
-MEMORY = 400_000
+#: Texts that a task handles at once, and stretches that it remembers.
+TEXTS = 200
+MEMORY = 150_000
 #: Pairs with at least this share of all documents' pairs are looked up in the tasks.
 COMMON_SHARE = 2e-6
 CLOSING = re.compile(r"(?<=\S) (?!\Z)")
@@ -99,10 +100,10 @@ class Aligner:
         together = [s for s in new if s and not s[-1].isspace()]
         apart = [[s] for s in new if not s or s[-1].isspace()]
         lines = [together[at:at + 1000] for at in range(0, len(together), 1000)] + apart
-        texts = [" ".join(line) for line in lines]
-        made = self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        for line, text, a, b in zip(lines, texts, made, self.second.encode(texts, num_threads=1)):
-            self.align(line, text, a.ids, b)
+        for line in lines:
+            text = " ".join(line)
+            [made] = self.first.encode_batch_fast([" " + text], add_special_tokens=False)
+            self.align(line, text, made.ids, self.second.encode(text))
 
     def align(self, line: list[str], text: str, *ids: list[int]) -> None:
         """Remember the groups of these stretches, which were encoded as one text."""
@@ -320,10 +321,10 @@ def align_texts(docs: DataFrame, first: str, second: str, size: int = RANGE) ->
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(first, second)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for at in range(0, len(texts), 500):
-                made = align([stretches(t) if t else [] for t in texts[at:at + 500]])
-                yield rows_of(batch.column(0).slice(at, 500), [summary(x) for x in made], SUMMARY)
+            for at in range(0, batch.num_rows, TEXTS):
+                ids, texts = (c.slice(at, TEXTS) for c in batch.columns)
+                made = align([stretches(t) if t else [] for t in texts.to_pylist()])
+                yield rows_of(ids, [summary(x) for x in made], SUMMARY)
 
     is_long = F.coalesce(F.length("text") > size, F.lit(False))
     short = docs.filter(~is_long).select("doc_id", "text").mapInArrow(
