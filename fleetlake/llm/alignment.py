@@ -35,7 +35,7 @@ from fleetlake.sources.tables import read_table, stored
 RANGE, FAN = 1 << 16, 8
 #: Texts that a task handles at once, and stretches that it remembers.
 TEXTS = 200
-MEMORY = 150_000
+MEMORY = 80_000
 #: Pairs with at least this share of all documents' pairs are looked up in the tasks.
 COMMON_SHARE = 2e-6
 CLOSING = re.compile(r"(?<=\S) (?!\Z)")
