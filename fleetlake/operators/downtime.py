@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from fleetlake.functions.keys import latest_per_key, small_dimension_keys
 from fleetlake.functions.ordered import next_min, previous_max, previous_time, split_by_day
@@ -218,3 +218,41 @@ def downtime_anomalies(downtime: DataFrame, z: float = 3.0) -> DataFrame:
             .select("failure_id", "truck_id", "failure_type", "total_downtime_hours",
                     "type_mean_hours", "type_stddev_hours",
                     (dev / F.col("type_stddev_hours")).alias("z_score")))
+
+
+#: A score above this is beyond what chance gives a steady truck in 95 of 100 cases.
+SHIFT_SCORE = 1.36
+
+
+def downtime_shifts(fact_downtime: DataFrame, critical: float = SHIFT_SCORE) -> DataFrame:
+    """The day from which each truck was down more than before, by cumulative sums.
+
+    ``S(k)`` adds up how far the first ``k`` days were above the truck's mean.  It falls while
+    the truck does better than on average, so it is least where things turned for the worse.
+    That is always right before a day with downtime, so days without any need no rows.
+    """
+    calendar = fact_downtime.agg(F.min("downtime_date").alias("_first"),
+                                 F.datediff(F.max("downtime_date"), F.min("downtime_date")).alias("_last"))
+    daily = (fact_downtime.groupBy("truck_id", "downtime_date").agg(F.sum("unplanned_hours").alias("x"))
+             .join(F.broadcast(calendar)).withColumn("n", F.col("_last") + 1))
+    truck = Window.partitionBy("truck_id")
+    earlier = truck.orderBy("downtime_date").rowsBetween(Window.unboundedPreceding, -1)
+    sums = daily.withColumns({
+        "k": F.datediff("downtime_date", "_first"), "total": F.sum("x").over(truck),
+        "squares": F.sum(F.col("x") * F.col("x")).over(truck),
+        "before": F.coalesce(F.sum("x").over(earlier), F.lit(0.0))})
+    sums = sums.withColumn("s", F.when(F.col("k") == 0, 0.0).otherwise(
+        F.col("before") - F.col("total") * F.col("k") / F.col("n")))
+    least = sums.groupBy("truck_id").agg(
+        F.min(F.struct("s", "k", "downtime_date", "before")).alias("at"),
+        *[F.max(c).alias(c) for c in ("total", "squares", "n")])
+    variance = (F.col("squares") - F.col("total") * F.col("total") / F.col("n")) / (F.col("n") - 1)
+    # Rounding may leave a trace of variance where all days are equal.
+    spread = F.when((F.col("n") > 1) & (variance > 1e-12 * F.col("squares")), F.sqrt(variance))
+    found = (F.col("at.s") < 0) & spread.isNotNull()
+    score = F.when(found, -F.col("at.s") / (spread * F.sqrt("n"))).otherwise(0.0)
+    return least.select(
+        "truck_id", F.when(found, F.col("at.downtime_date")).alias("shift_date"),
+        F.when(found, F.col("at.before") / F.col("at.k")).alias("hours_before"),
+        F.when(found, (F.col("total") - F.col("at.before")) / (F.col("n") - F.col("at.k")))
+        .alias("hours_after"), score.alias("score"), (score > critical).alias("got_worse"))

@@ -1,7 +1,10 @@
-"""Haulage reports: monthly customer bills, empty runs between loads, revenue lost to downtime."""
+"""Haulage reports: monthly customer bills, empty runs between loads, revenue lost to downtime,
+trips that can't have happened as recorded."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fleetlake.functions.ordered import previous_max
@@ -98,3 +101,50 @@ def downtime_cost(fact_downtime: DataFrame, trips: DataFrame) -> DataFrame:
               .groupBy("truck_id").agg(F.avg("revenue").alias("daily_revenue")))
     return down.join(earned, "truck_id", "left").withColumn(
         "lost_revenue", F.col("daily_revenue") * F.col("unplanned_hours") / 24)
+
+
+def trip_conflicts(trips: DataFrame, downtime: DataFrame) -> DataFrame:
+    """Trips during which their truck was down, or their truck or driver on another trip.
+
+    All starts and ends of a truck or driver are put in order of time.  Between two of them the number
+    of trips, or of intervals of downtime, is constant, so the time covered so far is a running
+    sum, and a trip's covered time is its value at the end less that at the start.  No trip is
+    compared with another.  Days are worked out apart, so a busy truck is shared out.
+    """
+    driven = trips.filter("arrived_at > departed_at").select(
+        "trip_id", F.col("departed_at").alias("start"), F.col("arrived_at").alias("end"),
+        "truck_id", "driver_id")
+    none = F.lit(None).cast("bigint")
+    # ``counts``: whether the interval itself covers time; ``needed``: how many must at once.
+    intervals = reduce(DataFrame.unionByName, [
+        driven.select(F.lit("truck_busy").alias("conflict"), F.col("truck_id").alias("key"), "trip_id",
+                      "start", "end", F.lit(1).alias("counts"), F.lit(2).alias("needed")),
+        driven.select(F.lit("driver_busy").alias("conflict"), F.col("driver_id").cast("string").alias("key"),
+                      "trip_id", "start", "end", F.lit(1).alias("counts"), F.lit(2).alias("needed")),
+        driven.select(F.lit("truck_down").alias("conflict"), F.col("truck_id").alias("key"), "trip_id",
+                      "start", "end", F.lit(0).alias("counts"), F.lit(1).alias("needed")),
+        downtime.select(F.lit("truck_down").alias("conflict"), F.col("truck_id").alias("key"),
+                        none.alias("trip_id"), "start", "end", F.lit(1).alias("counts"),
+                        F.lit(1).alias("needed"))]).filter("key IS NOT NULL")
+    daily = intervals.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
+    points = daily.select(
+        "conflict", "key", "day", "trip_id", "counts", "needed",
+        F.explode(F.array(
+            F.struct(F.greatest(F.unix_micros("start"), F.unix_micros(F.col("day").cast("timestamp")))
+                     .alias("at"), F.lit(1).alias("sign")),
+            F.struct(F.least(F.unix_micros("end"), F.unix_micros(
+                F.date_add("day", 1).cast("timestamp"))).alias("at"), F.lit(-1).alias("sign"))))
+        .alias("point")).select("*", "point.*")
+    in_order = Window.partitionBy("conflict", "key", "day").orderBy("at")
+    running = points.withColumns({
+        "under_way": F.sum(F.col("counts") * F.col("sign")).over(
+            in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+        "next": F.lead("at").over(in_order)})
+    covered = F.when(F.col("under_way") >= F.col("needed"), F.col("next") - F.col("at")).otherwise(0)
+    so_far = running.withColumn("covered", covered).withColumn("so_far", F.coalesce(F.sum("covered").over(
+        in_order.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    overlaps = so_far.filter("trip_id IS NOT NULL").groupBy("trip_id", "conflict").agg(
+        (-F.sum(F.col("sign") * F.col("so_far")) / 3_600_000_000).alias("overlap_hours"))
+    return overlaps.filter("overlap_hours > 0").join(
+        trips.select("trip_id", "truck_id", "driver_id", "trip_revenue"), "trip_id").select(
+        "trip_id", "conflict", "truck_id", "driver_id", "trip_revenue", "overlap_hours")

@@ -313,3 +313,34 @@ def failure_labels(features: DataFrame, failures: DataFrame, days: int = 7) -> D
                 .filter(F.date_add(F.col("day"), days) <= F.col("_last")))
     return labelled.select("truck_id", F.col("day").alias("feature_date"),
                            (F.col("_ahead") > 0).cast("int").alias("will_fail"))
+
+
+def cost_trends(features: DataFrame, repairs_with_cost: DataFrame,
+                windows: tuple[int, ...] = (30, 90)) -> DataFrame:
+    """For each truck and day of ``features``, the slope of daily repair costs in the days before.
+
+    Days without repairs count as 0.  The slope of a line through all days of a window follows
+    from two running sums, of cost and of cost times day, so no daily rows are needed.
+    """
+    start = "datediff(repair_start_timestamp, '1970-01-01')"
+    changes = features.select("truck_id", F.col("feature_date").alias("day"), F.lit(1).alias("anchor"))
+    for days in windows:
+        changes = changes.unionByName(_while_recent(
+            repairs_with_cost.filter("truck_id IS NOT NULL"), "repair_start_timestamp", days,
+            {f"cost_{days}": "repair_cost", f"moment_{days}": f"repair_cost * {start}"}),
+            allowMissingColumns=True)
+    sums = [f"{name}_{days}" for days in windows for name in ("cost", "moment")]
+    daily = changes.groupBy("truck_id", "day").agg(
+        F.max("anchor").alias("anchor"), *[F.sum(c).alias(c) for c in sums]).withColumn(
+        "_d", _day_index(F.col("day")))
+    before = Window.partitionBy("truck_id").orderBy("_d").rangeBetween(Window.unboundedPreceding, -1)
+    known = daily.select("truck_id", "day", "anchor", "_d", *[
+        F.coalesce(F.sum(c).over(before), F.lit(0)).cast("double").alias(c) for c in sums])
+
+    def slope(days: int) -> Column:
+        middle = F.col("_d") - (days + 1) / 2
+        return ((F.col(f"moment_{days}") - middle * F.col(f"cost_{days}"))
+                / (days * (days * days - 1) / 12)).alias(f"cost_trend_{days}d")
+
+    return known.filter("anchor = 1").select(
+        "truck_id", F.col("day").alias("feature_date"), *map(slope, windows))

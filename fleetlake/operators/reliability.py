@@ -210,3 +210,37 @@ def approx_active_trucks(clean: DataFrame, lg_config_k: int = 16) -> DataFrame:
                           F.to_date("event_timestamp").alias("event_date"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("truck_id", lg_config_k))
                  .cast("bigint").alias("active_trucks")))
+
+
+def parts_stock_levels(repairs: DataFrame, days: int = 7, service_percent: int = 95) -> DataFrame:
+    """Units of each part that cover a site's repairs of ``days`` days in most cases.
+
+    Demand is added up over every run of ``days`` dates of the calendar.  Only runs that meet
+    demand have rows; all others are counted as runs without any.
+    """
+    used = repairs.select(
+        F.col("location_site_id").alias("site_id"), F.to_date("repair_start_timestamp").alias("day"),
+        F.explode("parts_used").alias("part")).select(
+        "site_id", F.col("part.part_id").alias("part_id"), "day",
+        F.col("part.quantity").cast("long").alias("quantity")).dropna()
+    calendar = used.agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    length = F.datediff("_last", "_first") + 1
+    calendar = calendar.select("_first", F.greatest(length - days + 1, F.lit(1)).alias("runs"))
+    daily = used.groupBy("site_id", "part_id", "day").agg(F.sum("quantity").alias("quantity"))
+    at = F.datediff("day", "_first")
+    met = F.sequence(F.greatest(at - days + 1, F.lit(0)), F.least(at, F.col("runs") - 1))
+    per_run = (daily.join(F.broadcast(calendar)).withColumn("run", F.explode(met))
+               .groupBy("site_id", "part_id", "run", "runs").agg(F.sum("quantity").alias("demand")))
+    levels = per_run.groupBy("site_id", "part_id", "runs", "demand").agg(F.count("*").alias("n"))
+    idle = levels.groupBy("site_id", "part_id", "runs").agg(F.sum("n").alias("n")).select(
+        "site_id", "part_id", "runs", F.lit(0).cast("long").alias("demand"),
+        (F.col("runs") - F.col("n")).alias("n")).filter("n > 0")
+    upward = Window.partitionBy("site_id", "part_id").orderBy("demand")
+    ranked = levels.unionByName(idle).withColumn("covered", F.sum("n").over(upward))
+    stock = ranked.groupBy("site_id", "part_id").agg(
+        F.max("demand").alias("peak_demand"),
+        F.min(F.when(100 * F.col("covered") >= service_percent * F.col("runs"), F.col("demand")))
+        .alias("stock_level"))
+    totals = daily.groupBy("site_id", "part_id").agg(F.sum("quantity").alias("total_quantity"))
+    return totals.join(stock, ["site_id", "part_id"]).select(
+        "site_id", "part_id", "total_quantity", "peak_demand", "stock_level")

@@ -196,3 +196,51 @@ def truck_day_idle_hours(trips: DataFrame) -> DataFrame:
               (F.sum(busy) / F.lit(3_600_000_000.0)).alias("busy_hours")))
     return g.withColumn("idle_hours",
                         F.greatest(F.col("window_hours") - F.col("busy_hours"), F.lit(0.0)))
+
+
+def capacity_kpis(trips: DataFrame, dim_truck: DataFrame) -> DataFrame:
+    """Revenue per ton of load capacity and how full trucks run, per truck and month.
+
+    A trip's capacity is that of the truck's version on the day of departure.  Trips of unknown
+    capacity are only counted.
+    """
+    versions = dim_truck.select("truck_id", "effective_start_date", "effective_end_date",
+                                F.col("capacity_tons").alias("truck_sk"))
+    rated = point_in_time_key(trips.withColumn("_day", F.to_date("departed_at")), versions,
+                              "truck_id", "_day", key="_capacity")
+    capacity = F.when(F.col("_capacity") > 0, F.col("_capacity"))
+    total = lambda c: F.coalesce(F.sum(F.when(capacity.isNotNull(), c)), F.lit(0.0))
+    return rated.groupBy("truck_id", month_start("departed_at").alias("month")).agg(
+        F.count("*").alias("trips"), F.count_if(capacity.isNull()).alias("unrated_trips"),
+        F.count_if(F.col("load_tons") > capacity).alias("overloaded_trips"),
+        total(capacity).alias("capacity_tons"), total(F.col("load_tons")).alias("load_tons"),
+        total(F.col("trip_revenue")).alias("revenue")).withColumns({
+            "load_factor": _ratio(F.col("load_tons"), F.col("capacity_tons")),
+            "revenue_per_capacity_ton": _ratio(F.col("revenue"), F.col("capacity_tons"))})
+
+
+def reprice_jobs(trips: DataFrame, jobs: DataFrame, pricing_models: DataFrame) -> DataFrame:
+    """What each job would have earned under every pricing model, at the rates achieved.
+
+    A model's rate is what its own jobs earned for each of its units: loads, miles or months.
+    """
+    billed = (trips.filter("trip_revenue IS NOT NULL AND trip_miles IS NOT NULL")
+              .join(jobs.select("job_id", F.col("pricing_model_id").alias("own_model")), "job_id")
+              .groupBy("job_id", "own_model").agg(
+                  F.count("*").alias("load"), F.sum("trip_miles").alias("mile"),
+                  F.count_distinct(month_start("departed_at")).alias("month"),
+                  F.sum("trip_revenue").alias("actual_revenue")))
+    models = F.broadcast(pricing_models.select("pricing_model_id", "rate_unit"))  # a handful
+    units = F.coalesce(*[F.when(F.col("rate_unit") == u, F.col(u).cast("double"))
+                         for u in ("load", "mile", "month")])
+    priced = billed.join(models).withColumn("units", units)
+    rates = priced.filter("own_model = pricing_model_id").groupBy("pricing_model_id").agg(
+        _ratio(F.sum("actual_revenue"), F.sum("units")).alias("rate"))
+    offers = priced.join(F.broadcast(rates), "pricing_model_id", "left").withColumn(
+        "repriced_revenue", F.col("rate") * F.col("units"))
+    best = Window.partitionBy("job_id").orderBy(F.desc_nulls_last("repriced_revenue"), "pricing_model_id")
+    return offers.select(
+        "job_id", "pricing_model_id",
+        F.coalesce(F.col("own_model") == F.col("pricing_model_id"), F.lit(False)).alias("is_actual"),
+        "actual_revenue", "repriced_revenue",
+        ((F.row_number().over(best) == 1) & F.col("repriced_revenue").isNotNull()).alias("is_best"))

@@ -12,11 +12,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import (audits, diagnosis, dimensions, downtime, exploration, facts,
-                                 reliability, silver)
+                                 reliability, restated, sequences, silver, survival)
 from fleetlake.sources import export
 from fleetlake.session import new_work_dir
 from fleetlake.sources.events import bronze_events
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import read_table, stored
 
 
 class MaintenanceModel:
@@ -372,3 +372,29 @@ def root_cause_candidates_table(spark: SparkSession, root: str) -> DataFrame:
 def event_revisions_table(spark: SparkSession, root: str) -> DataFrame:
     """Fields that changed between deliveries of the same event."""
     return diagnosis.event_revisions(MaintenanceModel(spark, root).lines)
+
+
+def downtime_shifts_table(spark: SparkSession, root: str) -> DataFrame:
+    """The day from which each truck was down more than before."""
+    return downtime.downtime_shifts(stored(MaintenanceModel(spark, root).fact_truck_downtime,
+                                           "truck-downtime"))
+
+
+def failure_sequences_table(spark: SparkSession, root: str) -> DataFrame:
+    """Failure codes that follow one another within a week on many trucks."""
+    return sequences.failure_sequences(MaintenanceModel(spark, root).failures)
+
+
+def failure_survival_table(spark: SparkSession, root: str) -> DataFrame:
+    """How long trucks of each model run before failing again."""
+    return survival.failure_survival(stored(MaintenanceModel(spark, root).failures, "failures"))
+
+
+def parts_stock_levels_table(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each part that a site must hold for a week of repairs."""
+    return reliability.parts_stock_levels(MaintenanceModel(spark, root).repairs)
+
+
+def restated_failures_table(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly failures as they were known 1, 7 and 14 days after the week."""
+    return restated.restated_failures(MaintenanceModel(spark, root).bronze)

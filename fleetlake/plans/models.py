@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetlake.operators import forecasts, ml
+from fleetlake.operators import forecasts, ml, survival
 from fleetlake.operators.reliability import repair_durations
 from fleetlake.plans.maintenance import MaintenanceModel
 from fleetlake.session import new_work_dir
@@ -173,3 +173,25 @@ def estimate_repair_duration_table(spark: SparkSession, root: str,
                      model_path or new_work_dir(spark, "repair-hours-model")).select(
         "event_id", "failure_id", "truck_id", "actual_hours",
         F.col("estimate").alias("estimated_hours"))
+
+
+def cost_trend_features_table(spark: SparkSession, root: str) -> DataFrame:
+    """The trend of each truck's repair costs, for the days of its features."""
+    m = MaintenanceModel(spark, root)
+    repairs = stored(repair_durations(m.repairs), "repairs-with-cost")
+    return ml.cost_trends(ml.equipment_features(m.failures, repairs), repairs)
+
+
+def failure_time_drivers_table(spark: SparkSession, root: str,
+                               model_path: str | None = None) -> DataFrame:
+    """How traits of a truck lengthen or shorten the time to its next failure.
+
+    Without a failure that followed another one there is no model and no row.
+    """
+    rows = stored(survival.survival_rows(MaintenanceModel(spark, root).failures), "failure-times")
+    if rows.filter("censor = 1").isEmpty():
+        return spark.createDataFrame([], "term string, coefficient double, intervals long, "
+                                         "failures long, log_likelihood double")
+    model = survival.fit_failure_times(rows)
+    model.write().overwrite().save(model_path or new_work_dir(spark, "failure-times-model"))
+    return survival.failure_time_drivers(rows, model)

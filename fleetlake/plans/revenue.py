@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import haulage, revenue, scorecards
+from fleetlake.operators.downtime import downtime_intervals
 from fleetlake.operators.reliability import repair_durations
 from fleetlake.plans.maintenance import MaintenanceModel
 from fleetlake.sources.tables import read_table
@@ -170,3 +171,22 @@ def downtime_cost_table(spark: SparkSession, root: str) -> DataFrame:
     """Revenue lost to unplanned downtime per truck and cause."""
     r = RevenueModel(spark, root)
     return haulage.downtime_cost(r.maintenance.fact_truck_downtime, r.trips)
+
+
+def capacity_kpis_table(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per ton of load capacity, per truck and month."""
+    m = RevenueModel(spark, root)
+    return revenue.capacity_kpis(m.trips, m.maintenance.dim_truck)
+
+
+def reprice_jobs_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every job's revenue under each pricing model."""
+    m = RevenueModel(spark, root)
+    return revenue.reprice_jobs(m.trips, m.jobs, m.table("pricing_models"))
+
+
+def trip_conflicts_table(spark: SparkSession, root: str) -> DataFrame:
+    """Trips that can't have happened as recorded."""
+    m = RevenueModel(spark, root)
+    return haulage.trip_conflicts(m.trips, downtime_intervals(
+        m.maintenance.failures, m.maintenance.failure_downtime, m.maintenance.outages))
