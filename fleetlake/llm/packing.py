@@ -37,8 +37,21 @@ BLOCK = 1 << 20
 MEMORY = 400_000
 #: Characters that Python takes for white space and tokenizers don't, and the words beside them.
 SEPARATORS, WORDS = re.compile("[\x1c-\x1f]"), re.compile("[^ \t\n\x0b\f\r]+")
-#: Punctuation at the end of a word, after a letter or digit.
-MARKS = re.compile(r"[.,!?;:*$%&#|](?<=[^\W_].)[.,!?;:*$%&#|]*(?!\S)")
+#: Punctuation that can stand at the end of a word.
+MARKS = "[.,!?;:*$%&#|]"
+
+
+def marks_after_letters(tokenizer: Tokenizer) -> re.Pattern:
+    """Finds punctuation at the end of a word that the tokenizer parts from the letter before it.
+
+    Some letters become a letter and an accent that is none, such as a dotted capital I in lower
+    case.  The accent and the marks behind it are one piece, so such words stay whole.
+    """
+    letters = [c for c in map(chr, range(0x110000)) if c.isalnum()]
+    made = letters if tokenizer.normalizer is None else [
+        *tokenizer.normalizer.normalize_str(" ".join(letters)).split(" ")]
+    apart = "".join(c for c, x in zip(letters, made, strict=True) if not x[-1:].isalnum())
+    return re.compile(rf"{MARKS}(?<=[^\W_{apart}].){MARKS}*(?!\S)")
 
 
 class WordEncoder:
@@ -51,6 +64,7 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.marks = marks_after_letters(self.tokenizer)
         vocabulary = self.tokenizer.get_vocab()
         self.word_ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.word_ends[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
@@ -80,7 +94,7 @@ class WordEncoder:
         return np.split(joined, ends[np.cumsum([len(p) for p in split], dtype=int)[:-1]])
 
     def pieces(self, text: str) -> list[str]:
-        text = MARKS.sub(r" \g<0>", text)
+        text = self.marks.sub(r" \g<0>", text)
         return text.split() if not SEPARATORS.search(text) else WORDS.findall(text)
 
     def learn(self, new: list[str]) -> None:

@@ -24,7 +24,7 @@ BUCKETS = 1 << 14
 #: At most so many trusted documents, those with the smallest id hashes, shape the target.
 TRUSTED_LIMIT = 10_000
 #: Mean log ratio per n-gram below which a document is unlike the trusted ones.
-THRESHOLD = -0.06
+THRESHOLD = -0.09
 
 
 def once(value: Column) -> Column:
@@ -101,7 +101,9 @@ def fit_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
 
     ``trusted`` lists ids (``doc_id``) of target documents.  The target's counts are
     smoothed by eight per bucket on average, dealt out as in the raw corpus, so a bucket
-    with little evidence weighs little.  Without trusted documents all weights are zero.
+    with little evidence weighs little.  Smoothing brings all weights closer to zero the fewer
+    the trusted documents are; they are stretched again by as much, so that one threshold
+    fits all numbers of them.  Without trusted documents all weights are zero.
     """
     target = (trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
               .limit(trusted_limit).withColumn("in_target", F.lit(1)))
@@ -117,9 +119,10 @@ def fit_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
     target_total = sum(r["target"] for r in counts)
     prior = 8 * buckets
     weights = [0.0] * buckets
-    for r in counts:
+    for r in counts if target_total else []:
         share = r["raw"] / raw_total
-        weights[r["bucket"]] = log((r["target"] + prior * share) / (target_total + prior) / share)
+        weights[r["bucket"]] = (log((r["target"] + prior * share) / (target_total + prior) / share)
+                                * (target_total + prior) / target_total)
     return weights
 
 

@@ -234,7 +234,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group: that with the smallest id, then text hash."""
     kept = grouped(fingerprints(docs)).groupBy("label").agg(F.min("first").alias("first")).select(
         F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
-    rows = with_text_hash(docs)
+    rows = with_text_hash(docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
+                                      "doc_id", "text"))
     return rows.join(kept, rows["doc_id"].eqNullSafe(kept["kept_id"])
                      & (rows["text_hash"] == kept["kept_hash"]), "left_semi") \
-        .dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
+        .dropDuplicates(["doc_id", "text_hash"]).select("row.*")
