@@ -150,19 +150,23 @@ def cluster_repairs(points: DataFrame, k: int = 3, seed: int = 42,
     """K-means on unscaled (duration, cost), run to a fixed point.
 
     ``tol=0`` stops only when no center moves, so every row sits in its
-    nearest center's cluster and each center is its members' mean.  Clusters
-    are renumbered 0..k-1 by ascending center cost.
+    nearest center's cluster and each center is its members' mean.  On a cluster
+    the last digits of sums depend on the order of their parts, so centers may never quite
+    stand still; a fit that brings no lower cost than the one before is then the last.
+    Clusters are renumbered 0..k-1 by ascending center cost.
     """
     cols = ["duration_hours", "cost_usd"]
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     data = assembler.transform(points)
-    passes = 500
+    if data.isEmpty():
+        return points.select("repair_event_id", *cols, F.lit(None).cast("int").alias("cluster"))
+    passes, cost = 500, float("inf")
     while True:
         model = KMeans(k=k, seed=seed, maxIter=passes, tol=0.0, featuresCol="features",
                        predictionCol="_raw").fit(data)
-        if model.summary.numIter < passes:
+        if model.summary.numIter < passes or model.summary.trainingCost >= cost * (1 - 1e-9):
             break
-        passes *= 4
+        passes, cost = passes * 4, model.summary.trainingCost
     centers = model.clusterCenters()
     order = sorted(range(len(centers)), key=lambda i: (centers[i][1], centers[i][0]))
     renumber = F.create_map(*[x for new, old in enumerate(order)

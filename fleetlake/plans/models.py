@@ -8,9 +8,42 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fleetlake.operators import forecasts, ml, survival
 from fleetlake.operators.reliability import repair_durations
 from fleetlake.plans.maintenance import MaintenanceModel
-from fleetlake.session import new_work_dir
+from fleetlake.plans.refresh import publish
+from fleetlake.plans.versioned import list_names, path_exists
+from fleetlake.session import checkpoint_root
 from fleetlake.sources.tables import read_table, stored
 
+
+def saved_model_path(spark: SparkSession, name: str) -> str:
+    """The newest complete model saved as ``name``; later runs load it from there."""
+    folder = f"{checkpoint_root(spark).rstrip('/')}/models/{name}"
+    saved = [int(v[2:]) for v in list_names(spark, folder) if v.startswith("v=")
+             and path_exists(spark, f"{folder}/{v}/metadata/_SUCCESS")]
+    if not saved:
+        raise FileNotFoundError(f"no model {name} under {folder}")
+    return f"{folder}/v={max(saved)}"
+
+
+def save_model(spark: SparkSession, model, name: str, path: str | None = None) -> None:
+    """Save ``model`` at ``path``, by default as the next version of ``name``."""
+    if path is None:
+        folder = f"{checkpoint_root(spark).rstrip('/')}/models/{name}"
+        taken = [int(v[2:]) for v in list_names(spark, folder) if v.startswith("v=")]
+        path = f"{folder}/v={max(taken, default=0) + 1}"
+        model.write().save(path)
+    else:
+        model.write().overwrite().save(path)
+
+
+def saved_scores(spark: SparkSession, scores: DataFrame, name: str, target: str | None) -> DataFrame:
+    """Write scores to ``target``, by default as the gold table ``name``, and read them back."""
+    if target is None:
+        tables = f"{checkpoint_root(spark).rstrip('/')}/tables"
+        return publish(spark, scores, tables, name, "gold", "maintenance")
+    scores.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 SCORE_COLUMNS = ["reading_id", "truck_id", "prediction", "failure_probability", "failure_risk"]
 
 
@@ -18,7 +51,7 @@ def fit_failure_classifier(spark: SparkSession, root: str, model_path: str | Non
     """Fit the classifier on the labelled readings and save it; returns (model, labelled)."""
     labelled = ml.labelled_readings(read_table(spark, root, "equipment_health"))
     model = ml.train_failure_classifier(labelled.filter(~F.col("is_holdout")))
-    model.write().overwrite().save(model_path or new_work_dir(spark, "failure-classifier"))
+    save_model(spark, model, "failure-classifier", model_path)
     return model, labelled
 
 
@@ -41,9 +74,7 @@ def score_failure_risk_table(spark: SparkSession, root: str, model_path: str | N
         model, _ = fit_failure_classifier(spark, root)
     pending = read_table(spark, root, "equipment_health").filter(F.col("will_fail").isNull())
     scores = ml.score_readings(model, pending).select(*SCORE_COLUMNS)
-    out = target or new_work_dir(spark, "failure-risk-scores")
-    scores.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return saved_scores(spark, scores, "failure_risk", target)
 
 
 def evaluate_failure_classifier_table(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +104,7 @@ def estimate_repair_cost_table(spark: SparkSession, root: str,
     repairs = repair_durations(MaintenanceModel(spark, root).repairs)
     training = ml.repair_cost_training_rows(repairs).cache()
     model = ml.estimate_repair_cost(training)
-    model.write().overwrite().save(model_path or new_work_dir(spark, "repair-cost-model"))
+    save_model(spark, model, "repair-cost", model_path)
     terms = ml.regression_terms(model, training)
     training.unpersist()
     return terms
@@ -120,16 +151,15 @@ def failure_forecast_table(spark: SparkSession, root: str, model_path: str | Non
         training = forecasts.in_fixed_order(known, ["truck_id", "feature_date"]).withColumn(
             "label", F.col("will_fail").cast("double").alias("label", metadata=BINARY_LABEL))
         model = ml.train_failure_classifier(training, features=forecasts.MODEL_INPUTS)
-        model.write().overwrite().save(model_path or new_work_dir(spark, "forecast-model"))
+        save_model(spark, model, "failure-forecast", model_path)
         scores = ml.score_readings(model, pending)
-    out = target or new_work_dir(spark, "failure-forecast")
-    scores.select("truck_id", "feature_date", "will_fail", "failure_probability",
-                  "failure_risk").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return saved_scores(spark, scores.select(
+        "truck_id", "feature_date", "will_fail", "failure_probability", "failure_risk"),
+        "failure_forecast", target)
 
 
-def estimates(model_fit, training: DataFrame, keys: list[str], rows: DataFrame, path: str,
-              ) -> DataFrame:
+def estimates(model_fit, training: DataFrame, keys: list[str], rows: DataFrame, name: str,
+              path: str | None) -> DataFrame:
     """``rows`` with ``estimate``, never negative, from a model that is fitted and saved.
 
     Without any training rows the estimate is 0.
@@ -137,7 +167,7 @@ def estimates(model_fit, training: DataFrame, keys: list[str], rows: DataFrame,
     if training.isEmpty():
         return rows.withColumn("estimate", F.lit(0.0))
     model = model_fit(forecasts.in_fixed_order(training, keys))
-    model.write().overwrite().save(path)
+    save_model(rows.sparkSession, model, name, path)
     return model.transform(rows).withColumn("estimate", F.greatest("estimate", F.lit(0.0)))
 
 
@@ -156,7 +186,7 @@ def estimate_next_failure_table(spark: SparkSession, root: str,
         (F.col("feature_date") >= start) | (F.col("feature_date") == F.col("latest")))
     return estimates(forecasts.fit_next_failure, rows.filter(F.col("next_failure") < start),
                      ["truck_id", "feature_date"], wanted,
-                     model_path or new_work_dir(spark, "next-failure-model")).select(
+                     "next-failure", model_path).select(
         "truck_id", "feature_date", "days_to_failure", F.col("estimate").alias("estimated_days"))
 
 
@@ -170,7 +200,7 @@ def estimate_repair_duration_table(spark: SparkSession, root: str,
     training = rows.filter((F.col("last_repair_end") < start) & (F.col("actual_hours") >= 0))
     wanted = rows.filter(F.col("is_open") | (F.col("failure_timestamp") >= start))
     return estimates(forecasts.fit_repair_hours, training, ["event_id"], wanted,
-                     model_path or new_work_dir(spark, "repair-hours-model")).select(
+                     "repair-hours", model_path).select(
         "event_id", "failure_id", "truck_id", "actual_hours",
         F.col("estimate").alias("estimated_hours"))
 
@@ -193,5 +223,5 @@ def failure_time_drivers_table(spark: SparkSession, root: str,
         return spark.createDataFrame([], "term string, coefficient double, intervals long, "
                                          "failures long, log_likelihood double")
     model = survival.fit_failure_times(rows)
-    model.write().overwrite().save(model_path or new_work_dir(spark, "failure-times-model"))
+    save_model(spark, model, "failure-times", model_path)
     return survival.failure_time_drivers(rows, model)

@@ -3,8 +3,11 @@
 Both write Parquet tables under a warehouse folder, register them in the
 session catalog with a ``layer`` property, and report row counts.  Bronze
 ingestion is a Structured Streaming query with a checkpoint, so each landed
-file is ingested exactly once across runs and restarts; every other table is
-rebuilt in full from its inputs, which makes a rerun with no new data a no-op.
+file is ingested exactly once across runs and restarts.  New bronze rows are
+merged into the latest copies of events, which are kept in hash buckets: only
+buckets with new events are rewritten.  The other tables are rebuilt from
+these.  A table's new content is a new version, to which the catalog switches
+when it is complete, so readers never find a missing or half-written table.
 """
 
 from __future__ import annotations
@@ -13,13 +16,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fleetlake.functions.quality import CLEAN_RULES, expect_or_drop
 from fleetlake.operators import revenue as rev
 from fleetlake.operators.audits import quarantine_events, rule_violation_counts
 from fleetlake.operators.downtime import dim_downtime_cause
+from fleetlake.operators.silver import COPY_ORDER, flatten_events
+from fleetlake.plans.buckets import merge_latest, read_buckets
 from fleetlake.plans.maintenance import MaintenanceModel
 from fleetlake.plans.revenue import RevenueModel
 from fleetlake.plans.upserts import apply_trip_changes, read_current_trips
-from fleetlake.plans.versioned import current_version
+from fleetlake.plans.versioned import current_version, read_version, write_version
+from fleetlake.schemas import CLEAN_COLUMNS
 from fleetlake.sources.events import bronze_events
 from fleetlake.streaming.sources import landed_lines_stream
 
@@ -46,6 +53,9 @@ TABLE_COMMENTS = {
     "dim_vendor": "Repair vendors",
     "dim_weather_condition": "Weather conditions seen at failures",
     "dim_downtime_cause": "Causes of downtime: failure types and other outages",
+    "fact_truck_downtime": "Hours out of service of each truck and day, by site, cause and weather",
+    "failure_forecast": "How likely each truck is to fail within a week",
+    "failure_risk": "Latest scores of the trucks' condition readings",
     "fact_failure_event": "One row for each failure, with dimension keys and sensor readings",
     "fact_repair_event": "One row for each repair, with dimension keys, parts cost and duration",
     "current_open_failures": "Failures that no repair addresses yet",
@@ -63,15 +73,15 @@ TABLE_COMMENTS = {
 
 def publish(spark: SparkSession, df: DataFrame, warehouse: str, name: str, layer: str,
             database: str) -> DataFrame:
-    """Overwrite table ``name`` under ``warehouse``, register it and tag its layer.
+    """Write a new version of table ``name`` under ``warehouse`` and let the catalog name it.
 
-    Properties are set after every overwrite because an overwrite clears them.
-    Returns the stored table.
+    Returns the stored version.
     """
     path = os.path.join(warehouse, name)
-    df.write.mode("overwrite").parquet(path)
-    register(spark, path, name, layer, database)
-    return spark.read.parquet(path)
+    version = current_version(spark, path) + 1
+    write_version(df, path, version)
+    register(spark, f"{path}/v={version}", name, layer, database)
+    return read_version(spark, path, version)
 
 
 def register(spark: SparkSession, path: str, name: str, layer: str, database: str) -> None:
@@ -94,13 +104,28 @@ def ingest_bronze(spark: SparkSession, landing: str, warehouse: str, fmt: str =
     query.awaitTermination()
 
 
+def merge_new_events(spark: SparkSession, bronze_path: str, warehouse: str) -> DataFrame:
+    """Merge bronze rows that are new since the last run into the latest copies of events."""
+    path = os.path.join(warehouse, "latest_events")
+    order = [F.col(c) for c in COPY_ORDER]
+
+    def merge(batch: DataFrame, number: int) -> None:
+        merge_latest(flatten_events(batch), path, "event_id", order, number + 1)
+
+    new = spark.readStream.schema(spark.read.parquet(bronze_path).schema).parquet(bronze_path)
+    (new.writeStream.foreachBatch(merge)
+     .option("checkpointLocation", os.path.join(warehouse, "_checkpoints", "latest_events"))
+     .trigger(availableNow=True).start().awaitTermination())
+    return read_buckets(spark, path).select(*CLEAN_COLUMNS)
+
+
 def maintenance_update(spark: SparkSession, landing: str, warehouse: str,
                        snapshots: DataFrame, fmt: str = "parquet",
                        database: str = "maintenance",
                        outages: DataFrame | None = None) -> DataFrame:
-    """Ingest new files, rebuild silver and gold, and return (table_name, row_count).
+    """Ingest new files, refresh silver and gold, and return (table_name, row_count).
 
-    The causes of downtime are published where ``outages`` are given.
+    Daily downtime and its causes are published where ``outages`` are given.
     """
     ingest_bronze(spark, landing, warehouse, fmt)
     bronze_path = os.path.join(warehouse, "maintenance_events_bronze")
@@ -113,6 +138,8 @@ def maintenance_update(spark: SparkSession, landing: str, warehouse: str,
         return stored
 
     model = MaintenanceModel(spark, "", bronze=bronze, snapshots=snapshots)
+    model.deduplicated = merge_new_events(spark, bronze_path, warehouse)
+    model.clean = expect_or_drop(model.deduplicated, CLEAN_RULES)
     counts["maintenance_events_bronze"] = bronze.count()
     register(spark, bronze_path, "maintenance_events_bronze", "bronze", database)
     model.__dict__["clean"] = put("maintenance_events_clean", model.clean, "silver")
@@ -128,8 +155,10 @@ def maintenance_update(spark: SparkSession, landing: str, warehouse: str,
     for name in ["fact_failure_event", "fact_repair_event", "current_open_failures"]:
         put(name, getattr(stored, name), "gold")
     if outages is not None:
+        stored.outages = outages
         publish(spark, dim_downtime_cause(failures, outages), warehouse, "dim_downtime_cause",
                 "gold", database)
+        publish(spark, stored.fact_truck_downtime, warehouse, "fact_truck_downtime", "gold", database)
     record_rule_counts(spark, model, warehouse)
     rows = [(n, int(counts[n])) for n, _ in MAINTENANCE_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

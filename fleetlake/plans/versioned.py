@@ -26,6 +26,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(root)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, root, _ = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers of the table at ``path`` (ascending)."""
     fs, root, jvm = _fs(spark, path)

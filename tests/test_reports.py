@@ -8,7 +8,7 @@ from fleetlake.operators.exploration import explore_event_schema
 from fleetlake.operators.ml import equipment_features
 from fleetlake.plans.refresh import publish
 from fleetlake.sources.events import bronze_events
-from fleetlake.streaming import events as streams
+from fleetlake.streaming import live
 from helpers import at, event, failure, lines_frame
 
 
@@ -61,9 +61,7 @@ def test_publishing_elsewhere_moves_the_table(spark, tmp_path):
 
 
 def test_a_batch_that_closes_every_failure_empties_the_counts(spark, tmp_path):
-    path = str(tmp_path / "counts")
-    schema = "site_id string, open_failures long"
-    mark = (None, None)
-    for batch, rows in enumerate([[("A", 2), mark], [mark]]):
-        streams.write_batch_partition(spark.createDataFrame(rows, schema), path, batch)
-        assert streams.open_failures_by_site(spark, path).count() == len(rows) - 1
+    for moved, left in ((2, 1), (-2, 0)):
+        spark.createDataFrame([("A", moved)], live.MOVES).write.mode("append").parquet(
+            str(tmp_path / "moves"))
+        assert live.open_failures_by_site(spark, str(tmp_path)).count() == left
