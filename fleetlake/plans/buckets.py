@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from fleetlake.functions.keys import latest_per_key
 from fleetlake.plans.versioned import committed_versions, list_names
 
-BUCKETS = 256
+BUCKETS = 64
 
 
 def bucket_paths(spark: SparkSession, path: str, before: int | None = None) -> dict[int, str]:

@@ -91,7 +91,8 @@ def register(spark: SparkSession, path: str, name: str, layer: str, database: st
     spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE {database}.{name}")
     spark.sql(f"ALTER TABLE {database}.{name} SET TBLPROPERTIES ('layer' = '{layer}')")
-    spark.sql(f"COMMENT ON TABLE {database}.{name} IS '{TABLE_COMMENTS.get(name, name)}'")
+    comment = TABLE_COMMENTS.get(name, name).replace("'", "\\'")
+    spark.sql(f"COMMENT ON TABLE {database}.{name} IS '{comment}'")
 
 
 def ingest_bronze(spark: SparkSession, landing: str, warehouse: str, fmt: str = "parquet"):

@@ -81,6 +81,8 @@ def test_maintenance_refreshed_in_parts_equals_a_full_build(spark, odd_dir, tmp_
 def test_models_and_scores_can_be_found_later(spark, odd_dir):
     with pytest.raises(FileNotFoundError):
         models.saved_model_path(spark, "no-such-model")
+    risks = models.score_failure_risk_table(spark, odd_dir)
+    assert rows(spark.table("maintenance.failure_risk")) == rows(risks)
     scores = models.failure_forecast_table(spark, odd_dir)
     first = models.saved_model_path(spark, "failure-forecast")
     assert PipelineModel.load(first).stages
