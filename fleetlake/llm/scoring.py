@@ -1,40 +1,41 @@
-"""Scoring texts with a probabilistic suffix tree.
-
-The tree predicts each byte of a text (lower case, a space after each word, a line feed at the end)
-from a context of up to ``DEPTH`` bytes before it.  Contexts are counted over all training
-texts.  A context is kept if its next-byte distribution diverges from that of the context one byte
-shorter by more than the new parameters cost; kept distributions are smoothed with the shorter
-context's, so every text has a probability and all texts together have one.  As only sequences
-with a share of ``MIN_SHARE`` of all bytes can enter, the tree has at most ``(DEPTH + 1) /
-MIN_SHARE`` entries and fits into every task, however large the corpus.
-
-A word's final probability joins how often it was seen with how the tree spells it, as if the tree
-had written one more text with as many words as the corpus has distinct ones.  Words that no
-training text has are one unknown word, as likely as words seen once are.  Beside it stands a base
-score from the counts alone.  Words are counted by 64-bit hash.  The few words with a large
-share of all tokens are looked up in the tasks, the others by a join, which so has no hot key.
+"""Scoring texts with a probabilistic suffix tree over words.
+
+The tree predicts each word of a text, and its end, from a context of up to ``DEPTH`` words before
+it.  Its root is the distribution of all training tokens; words that no training text has are one
+unknown word there, as likely as words seen once are.  A longer context enters if it occurs
+``MIN_CONTEXT`` times and its next-word distribution diverges from that of the longest kept context
+within it by more than the new parameters cost.  Kept distributions are smoothed with the root's,
+so all texts together have a probability of one.  Every token takes its probability from the
+longest kept context before it.  Beside it stands a base score from the counts alone.
+
+The minimum counts are fixed, so the tree grows with the corpus.  It is a table.  While it has at
+most ``TREE_LIMIT`` entries it is sent to the tasks, beyond that tokens are joined to it; scores are the same.
+Words and contexts are compared by 64-bit hash.  The few words with a large share of all tokens
+are looked up in the tasks, the others by a join, which so has no hot key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from xxhash import xxh3_64_intdigest
 
 from fleetlake.sources.tables import read_table, stored
 
-DEPTH = 5
-MIN_SHARE = 2e-6
+DEPTH = 2
+#: How often a context must occur, and a word after it, to be told apart.
+MIN_CONTEXT = 200
+MIN_SEEN = 4
+TREE_LIMIT = 4_000_000
 COMMON_SHARE = 1e-5
 #: Bytes of text handled at once in a task.
 CHUNK = 1 << 21
-NEWLINE = 10
-BITS = [np.uint64(8 * k) for k in range(DEPTH + 2)]
+#: The end of a text hashes as the empty word, and is also the context of a text's first word.
+END = np.uint64(xxh3_64_intdigest(b""))
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[bytes]]]]:
@@ -53,65 +54,44 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[
         yield ids, texts
 
 
-def sequences(texts: list[list[bytes]]) -> np.ndarray:
-    """For each predicted byte, it and its context as one number.
+def tokens(texts: list[list[bytes]]) -> np.ndarray:
+    """Hashes of each text's words and of its end."""
+    end = int(END)
+    return np.fromiter((h for words in texts for h in (*map(xxh3_64_intdigest, words), end)),
+                       np.uint64, sum(map(len, texts)) + len(texts))
 
-    The byte is lowest, the one before it next, and so on; zeros stand before a text's start.
-    """
-    joined = [b"\n" + b" ".join([*words, b"\n"]).replace(b"\0", b"\1") for words in texts]
-    data = np.frombuffer(b"".join(joined), np.uint8)
-    wide, inside = data.astype(np.uint64), np.ones(len(data), bool)
-    codes = wide.copy()
-    for k in range(1, DEPTH + 1):
-        codes[k:] |= np.where(inside[k:], wide[:-k], np.uint64(0)) << BITS[k]
-        inside[k:] &= data[:-k] != NEWLINE
-    lengths = np.array([len(x) for x in joined])
-    firsts = lengths.cumsum() - lengths
-    predicted = np.ones(len(data), bool)
-    predicted[firsts] = False
-    return codes[predicted]
-
-
-def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, where = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(where, np.concatenate([n for _, n in parts])).astype(np.int64)
-
-
-def counted(docs: DataFrame, values) -> DataFrame:
-    """How often each number occurs that ``values`` makes of the texts, as ``key`` and ``n``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[tuple[np.ndarray, np.ndarray]] = []
-        for _, texts in chunks(batches):
-            parts.append(np.unique(values(texts), return_counts=True))
-            if sum(len(k) for k, _ in parts) > 4_000_000:
-                parts = [merged(parts)]
-                if len(parts[0][0]) > 2_000_000:
-                    yield table(*parts.pop())
-        if parts:
-            yield table(*merged(parts))
 
-    def table(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+def turned(keys: np.ndarray, bits: int) -> np.ndarray:
+    return keys << np.uint64(bits) | keys >> np.uint64(64 - bits)
 
-    return docs.select("doc_id", "text").mapInArrow(count, "key long, n long").groupBy("key").agg(
-        F.sum("n").alias("n"))
 
+def turned_column(key: Column, bits: int) -> Column:
+    return F.shiftleft(key, bits).bitwiseOR(F.shiftrightunsigned(key, 64 - bits))
 
-def tokens(texts: list[list[bytes]]) -> np.ndarray:
-    """Hashes of each text's words and of its end, which hashes as the empty word."""
-    end = xxh3_64_intdigest(b"")
-    return np.fromiter((h for words in texts for h in (*map(xxh3_64_intdigest, words), end)),
-                       np.uint64, sum(map(len, texts)) + len(texts))
+
+# A context's key joins its words' hashes, each turned by its distance; 0 is no context at all.
+WORD, ENTRY, STATE = 13, 29, 47
 
 
-class SuffixTree:
-    """Log probabilities of kept sequences, and of falling back from kept contexts."""
+def contexts(words: np.ndarray, depth: int) -> np.ndarray:
+    """Key of the ``depth`` words before each token, 0 where the text has fewer."""
+    keys, inside = np.zeros(len(words), np.uint64), np.ones(len(words), bool)
+    for k in range(1, depth + 1):
+        before = np.concatenate([np.full(min(k, len(words)), END), words[:-k]])
+        keys ^= turned(before, WORD * (k - 1)) if k > 1 else before
+        if k < depth:
+            inside &= before != END
+    return np.where(inside, keys, np.uint64(0))
+
+
+class HashTable:
+    """Numbers by 64-bit key, NaN where there is none."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         bits = max(4, int(2 * len(keys)).bit_length())
         size = 1 << bits
         self.mask, self.shift = np.uint64(size - 1), np.uint64(64 - bits)
-        self.keys, self.values = np.zeros(size, np.uint64), np.zeros(size, np.float32)
+        self.keys, self.values = np.zeros(size, np.uint64), np.full(size, np.nan, np.float32)
         at, left = self.slot(keys), np.arange(len(keys))
         while len(left):
             free = self.keys[at[left]] == 0
@@ -124,7 +104,6 @@ class SuffixTree:
         return (keys ^ keys >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) >> self.shift
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """Values of keys, NaN where there is none."""
         at = self.slot(keys)
         held = self.keys[at]
         out = np.where(held == keys, self.values[at], np.float32(np.nan))
@@ -137,101 +116,159 @@ class SuffixTree:
             left = left[~hit & (held != 0)]
         return out
 
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte after its context, from the longest kept suffix on."""
-        total, left = np.zeros(len(codes), np.float32), np.arange(len(codes))
-        for k in range(DEPTH, -1, -1):
-            found = self.find(entry(codes[left], k))
-            hit = ~np.isnan(found)
-            total[left[hit]] += found[hit]
-            left = left[~hit]
-            if k:
-                back = self.find(state(codes[left], k))
-                total[left] += np.nan_to_num(back)
-        return total
-
-
-def low(codes: np.ndarray, size: int) -> np.ndarray:
-    return codes & np.uint64((1 << 8 * size) - 1)
-
-
-def entry(codes: np.ndarray, k: int) -> np.ndarray:
-    """Key of a byte after a context of ``k`` bytes."""
-    return low(codes, k + 1) | np.uint64((k + 1) << 56)
-
-
-def state(codes: np.ndarray, k: int) -> np.ndarray:
-    """Key of the context itself."""
-    return low(codes >> np.uint64(8), k) | np.uint64((k + 17) << 56)
-
-
-def grow_tree(counts: list[tuple[np.ndarray, np.ndarray]], total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and values of the tree, from sorted codes and counts of 1 to ``DEPTH`` + 1 bytes."""
-    codes = np.arange(256, dtype=np.uint64)
-    n = np.zeros(256)
-    n[counts[0][0].astype(int)] = counts[0][1]
-    shares = (n + 0.5) / (total + 128)
-    keys, values = [entry(codes, 0)], [np.log10(shares)]
-    shares = shares[counts[0][0].astype(int)]
-    for k, ((shorter, times), (codes, n)) in enumerate(pairwise(counts), 1):
-        if not len(codes):
-            break
-        # The byte after the context one shorter, with the share that it has there.
-        before = shares[np.searchsorted(shorter, low(codes, k))]
-        contexts, of = np.unique(codes >> np.uint64(8), return_inverse=True)
-        seen = times[np.searchsorted(shorter, contexts)].astype(float)
-        held, kinds = np.bincount(of, n), np.bincount(of)
-        seen = np.maximum(seen, held)
-        gain = np.bincount(of, n * np.log(n / seen[of] / before))
-        kept = gain > 0.5 * kinds * np.log(seen + 1)
-        back = (seen - held + kinds) / (seen + kinds)
-        shares = np.where(kept[of], n / (seen + kinds)[of] + back[of] * before, before)
-        keys += [entry(codes, k)[kept[of]], state(contexts[kept] << np.uint64(8), k)]
-        values += [np.log10(shares[kept[of]]), np.log10(back[kept])]
-    return np.concatenate(keys), np.concatenate(values).astype(np.float32)
-
-
-def fit_tree(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix tree of all texts of ``docs``."""
-    longest = stored(counted(docs, lambda texts: sequences(texts)), "sequences")
-    total = longest.agg(F.sum("n")).first()[0] or 0
-    size = F.explode(F.sequence(F.lit(1), F.lit(DEPTH + 1))).alias("size")
-    mask = F.get(F.array(*[F.lit((1 << 8 * k) - 1) for k in range(1, DEPTH + 2)]),
-                 F.col("size") - 1)
-    top = F.get(F.array(*[F.lit(0 if k == 1 else (1 << 8 * (k - 1)) - 1)
-                          for k in range(1, DEPTH + 2)]), F.col("size") - 1)
-    frequent = (longest.select("key", "n", size)
-                .select("size", "n", F.col("key").bitwiseAND(mask).alias("code"), top.alias("top"))
-                .filter(F.col("code") > F.col("top")).groupBy("size", "code")
-                .agg(F.sum("n").alias("n")).filter(F.col("n") >= max(2, total * MIN_SHARE)))
-    found = frequent.toPandas().sort_values(["size", "code"])
-    by_size = [found[found["size"] == k] for k in range(1, DEPTH + 2)]
-    return grow_tree([(g.code.to_numpy(np.int64).view(np.uint64), g.n.to_numpy(np.int64))
-                      for g in by_size], total)
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+
+def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    context, word, n = map(np.concatenate, zip(*parts))
+    _, first, of = np.unique(turned(context, ENTRY) ^ word, return_index=True, return_inverse=True)
+    return context[first], word[first], np.bincount(of, n, len(first)).astype(np.int64)
+
+
+def counted(docs: DataFrame, depth: int, wanted: tuple[np.ndarray] | None = None) -> DataFrame:
+    """``n``, how often each ``word`` follows each ``context`` of ``depth`` words.
+
+    Contexts that are not among ``wanted`` are left out, if it is given.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = None if sent.value is None else HashTable(*sent.value, np.zeros(len(sent.value[0])))
+        parts: list[tuple[np.ndarray, ...]] = []
+        for _, texts in chunks(batches):
+            words = tokens(texts)
+            before = contexts(words, depth)
+            if depth:
+                use = before != 0 if known is None else ~np.isnan(known.find(before))
+                words, before = words[use], before[use]
+            parts.append(merged([(before, words, np.ones(len(words), np.int64))]))
+            if sum(len(p[0]) for p in parts) > 4_000_000:
+                parts = [merged(parts)]
+                if len(parts[0][0]) > 2_000_000:
+                    yield table(*parts.pop())
+        if parts:
+            yield table(*merged(parts))
+
+    def table(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(context.view(np.int64)), pa.array(word.view(np.int64)), pa.array(n)],
+            ["context", "word", "n"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        count, "context long, word long, n long").groupBy("context", "word").agg(
+        F.sum("n").alias("n"))
+
+
+def if_few(df: DataFrame) -> tuple[np.ndarray, ...] | None:
+    """Keys and any other columns, or None if there are too many to send to every task."""
+    found = df.limit(TREE_LIMIT + 1).toPandas()
+    if len(found) > TREE_LIMIT:
+        return None
+    keys, *others = (found[c].to_numpy() for c in found)
+    return keys.astype(np.int64).view(np.uint64), *others
+
+
+def grow_tree(docs: DataFrame, words: DataFrame, depth: int = DEPTH,
+              min_context: int = MIN_CONTEXT, min_seen: int = MIN_SEEN) -> DataFrame:
+    """The suffix tree of all texts of ``docs``, as ``key`` and ``value``.
+
+    ``words`` has the root's ``word``, ``n`` and ``share``.  A value says by what a token's root
+    probability changes (log10): one for each word seen after a kept context, and one for each
+    kept context and all other words.
+    """
+    # Of every sequence: its share in the longest kept context, and the word's share in the root.
+    shares = words.select(F.lit(0).cast("long").alias("context"), F.lit(0).cast("long").alias(
+        "shorter"), "word", "n", "share", F.col("share").alias("root"))
+    end, levels = int(END.view(np.int64)), []
+    for k in range(1, depth + 1):
+        longer = shares.filter((F.col("n") >= min_context) & (
+            (F.col("word") != end) | F.lit(k == 1))).select(
+            turned_column(F.col("context"), WORD).bitwiseXOR(F.col("word")).alias("context"),
+            (turned_column(F.col("shorter"), WORD).bitwiseXOR(F.col("word")) if k > 1
+             else F.lit(0).cast("long")).alias("shorter"),
+            F.col("n").alias("seen"))
+        before = shares.select(F.col("context").alias("shorter"), "word",
+                               F.col("share").alias("before"), "root")
+        found = stored(counted(docs, k, if_few(longer.select("context"))).filter(
+            F.col("n") >= min_seen).join(longer, "context").join(before, ["shorter", "word"]),
+            f"contexts-{k}")
+        rest, others = F.first("seen") - F.sum("n"), 1 - F.sum("before")
+        gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("seen") / F.col("before"))) + F.when(
+            (rest > 0) & (others > 0), rest * F.log(rest / F.first("seen") / others)).otherwise(0)
+        kept = found.groupBy("context").agg(
+            F.count("*").alias("kinds"), F.sum("n").alias("held"), gain.alias("gain"),
+            F.first("seen").alias("of")).filter(
+            F.col("gain") > 0.5 * F.col("kinds") * F.log(F.col("of") + 1)).select(
+            "context", (F.col("of") + F.col("kinds")).alias("weight"),
+            ((F.col("of") - F.col("held") + F.col("kinds")) / (F.col("of") + F.col("kinds")))
+            .alias("back"))
+        shares = stored(found.join(kept, "context", "left").select(
+            "context", "shorter", "word", "n", "root", "back", F.coalesce(
+                F.col("n") / F.col("weight") + F.col("back") * F.col("root"), "before")
+            .alias("share")), f"shares-{k}")
+        levels += [
+            shares.filter("back IS NOT NULL").select(
+                turned_column(F.col("context"), ENTRY).bitwiseXOR(F.col("word")).alias("key"),
+                F.log10(F.col("share") / F.col("root")).alias("value")),
+            shares.filter("back IS NOT NULL").groupBy("context").agg(
+                F.log10(F.first("back")).alias("value")).select(
+                turned_column(F.col("context"), STATE).alias("key"), "value")]
+    tree = levels[0]
+    for level in levels[1:]:
+        tree = tree.unionByName(level)
+    return stored(tree, "suffix-tree")
+
+
+def changes(tree: HashTable, words: np.ndarray, depth: int) -> np.ndarray:
+    """What the longest kept context before each token adds to its root score."""
+    total, left = np.zeros(len(words)), np.arange(len(words))
+    for k in range(depth, 0, -1):
+        before = contexts(words, k)[left]
+        back = tree.find(turned(before, STATE))
+        kept = ~np.isnan(back)
+        value = tree.find(turned(before[kept], ENTRY) ^ words[left[kept]])
+        total[left[kept]] = np.where(np.isnan(value), back[kept], value)
+        left = left[~kept]
+    return total
+
+
+def questions(words: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tree keys that may hold each token's change: the token, the key's rank and the key."""
+    at, rank, keys = [], [], []
+    for k in range(1, depth + 1):
+        before = contexts(words, k)
+        use = np.flatnonzero(before)
+        at += [use, use]
+        rank += [np.full(len(use), 2 * k), np.full(len(use), 2 * k + 1)]
+        keys += [turned(before[use], STATE), turned(before[use], ENTRY) ^ words[use]]
+    return np.concatenate(at), np.concatenate(rank), np.concatenate(keys)
+
+
+def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH,
+                min_context: int = MIN_CONTEXT, min_seen: int = MIN_SEEN) -> DataFrame:
     """Scores of every row of ``docs`` by models of the texts in ``training``.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``,
     both scores as log10 probabilities of the whole text.  An empty or NULL text is its end alone.
+    Repeated rows and rows without an id are scored one by one.  Without training texts every
+    token is unknown, with a base probability of 1 and half of that in the tree.
     """
-    tree = fit_tree(training)
-    counts = stored(counted(training, tokens), "word-counts")
+    counts = stored(counted(training, 0).select("word", "n"), "word-counts")
     n, v, once = counts.agg(F.sum("n"), F.count("*"), F.count(F.when(F.col("n") == 1, 1))).first()
-    n, v = n or 0, max(v, 1)
+    n = n or 0
     unknown = (once + 0.5) / (n + 1)
-    common = counts.filter(F.col("n") >= max(n * COMMON_SHARE, 1)).orderBy("key").limit(
-        int(1 / COMMON_SHARE)).toPandas()
-    order = np.argsort(common.key.to_numpy(np.int64).view(np.uint64))
-    words = np.append(common.key.to_numpy(np.int64).view(np.uint64)[order], np.uint64(2**64 - 1))
-    seen = np.append(common.n.to_numpy(float)[order], 0)
-    sent = docs.sparkSession.sparkContext.broadcast((tree, words, seen))
+    shares = counts.withColumn("share", F.col("n") * F.lit((1 - unknown) / max(n, 1)))
+    table = grow_tree(training, shares, depth, min_context, min_seen)
+    tree = if_few(table)
+    common = counts.filter(F.col("n") >= max(n * COMMON_SHARE, 1)).toPandas()
+    common = common.word.to_numpy(np.int64).view(np.uint64), common.n.to_numpy(float)
+    order = np.argsort(common[0])
+    words = np.append(common[0][order], np.uint64(2**64 - 1))
+    sent = docs.sparkSession.sparkContext.broadcast((tree, words, np.append(common[1][order], 0)))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, words, seen = sent.value
-        model, row, doc_type = SuffixTree(*tree), TaskContext.get().partitionId() << 33, None
+        tree, frequent, seen = sent.value
+        model = None if tree is None else HashTable(*tree)
+        row, doc_type = TaskContext.get().partitionId() << 33, None
 
         def typed() -> Iterator[pa.RecordBatch]:
             nonlocal doc_type
@@ -239,45 +276,60 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 doc_type = batch.schema.field(0).type
                 yield batch
 
+        def asked(rows: np.ndarray, keys: np.ndarray, place=None, rank=None) -> pa.RecordBatch:
+            """Rows that wait for a word's count, or for a value of the tree."""
+            none = pa.nulls(len(rows), pa.int64())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(rows), pa.nulls(len(rows), doc_type), pa.array(keys.view(np.int64)),
+                 none if place is None else pa.array(place), none if rank is None else pa.array(rank),
+                 none, none, *[pa.nulls(len(rows), pa.float64())] * 2], names)
+
         for ids, texts in chunks(typed()):
-            codes = sequences(texts)
-            lengths = np.fromiter((n for t in texts for n in (*[len(w) + 1 for w in t], 1)), int)
-            spelt = np.add.reduceat(model.score(codes), lengths.cumsum() - lengths, dtype=float)
             hashes, sizes = tokens(texts), np.array([len(t) + 1 for t in texts])
-            at = np.searchsorted(words[:-1], hashes)
-            hit = (words[at] == hashes) & (at < len(words) - 1)
-            of = np.repeat(np.arange(len(texts)), sizes)
-            known = np.bincount(of[hit], minlength=len(texts))
-            base = np.bincount(of[hit], np.log10(seen[at[hit]] + 0.5), len(texts))
-            scores = np.bincount(of[hit], np.log10(seen[at[hit]] + v * 10 ** spelt[hit]), len(texts))
-            rare, none = int((~hit).sum()), len(texts)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([row + np.arange(none), row + of[~hit]])),
-                pa.array(ids + [None] * rare, doc_type),
-                pa.array(np.concatenate([np.zeros(none, np.int64), hashes[~hit].view(np.int64)]),
-                         mask=np.arange(none + rare) < none),
-                *[pa.array(np.concatenate([x, np.zeros(rare, x.dtype)]),
-                           mask=np.arange(none + rare) >= none) for x in (sizes, known, base)],
-                pa.array(np.concatenate([scores, spelt[~hit]]))],
-                ["row", "doc_id", "word", "n_tokens", "n_known", "base", "score"])
+            at = np.searchsorted(frequent[:-1], hashes)
+            hit = (frequent[at] == hashes) & (at < len(frequent) - 1)
+            of, none = np.repeat(np.arange(len(texts)), sizes), len(texts)
+            times = seen[at[hit]]
+            score = np.bincount(of[hit], np.log10(times), none).astype(float)
+            if model:
+                score += np.bincount(of, changes(model, hashes, depth), none)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row + np.arange(none)), pa.array(ids, doc_type),
+                 *[pa.nulls(none, pa.int64())] * 3, pa.array(sizes),
+                 pa.array(np.bincount(of[hit], minlength=none)),
+                 pa.array(np.bincount(of[hit], np.log10(times + 0.5), none).astype(float)),
+                 pa.array(score)], names)
+            yield asked(row + of[~hit], hashes[~hit])
+            if not model:
+                place, rank, keys = questions(hashes, depth)
+                starts = sizes.cumsum() - sizes
+                yield asked(row + of[place], keys, place - starts[of[place]], rank)
             row += none
 
+    names = ["row", "doc_id", "word", "place", "rank", "n_tokens", "n_known", "base", "score"]
     parts = docs.select("doc_id", "text").mapInArrow(
-        measured, f"row long, doc_id {kind}, word long, n_tokens long, n_known long, base double, "
-                  "score double")
-    found = F.when(F.col("word").isNotNull(), F.coalesce("n", F.lit(0)))
-    return (parts.join(counts, parts["word"] == counts["key"], "left").groupBy("row").agg(
+        measured, f"row long, doc_id {kind}, word long, place long, rank long, n_tokens long, "
+                  "n_known long, base double, score double")
+    if tree is None:
+        parts = stored(parts, "tokens")
+        changed = parts.filter("place IS NOT NULL").join(
+            table, F.col("word") == F.col("key")).groupBy("row", "place").agg(
+            F.max_by("value", "rank").alias("score"))
+        parts = parts.filter("place IS NULL").unionByName(
+            changed.groupBy("row").agg(F.sum("score").alias("score")), allowMissingColumns=True)
+    zero, times = F.lit(0.0), F.col("n")
+    sums = parts.drop("place", "rank").join(counts, "word", "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.count(F.when(found > 0, 1))).alias("n_known"),
-        (F.sum("base") + F.coalesce(F.sum(F.log10(found + 0.5)), F.lit(0.0))).alias("base"),
-        F.sum(F.when(F.col("word").isNull(), F.col("score"))
-              .when(found == 0, F.log10(F.lit(unknown)))
-              .otherwise(F.log10(found + v * F.pow(F.lit(10.0), "score")))).alias("score"))
-        .select("doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
-                (F.col("base") - F.col("n_tokens") * F.log10(F.lit(n + 0.5 * (v + 1))))
-                .alias("base_score"),
-                (F.col("score") + F.col("n_known") * F.log10(F.lit((1 - unknown) / (n + v))))
-                .alias("score")))
+        (F.sum("n_known") + F.count("n")).alias("n_known"),
+        (F.sum("base") + F.coalesce(F.sum(F.log10(times + 0.5)), zero)).alias("base"),
+        (F.sum("score") + F.coalesce(F.sum(F.log10(times)), zero)).alias("score"))
+    missing = F.col("n_tokens") - F.col("n_known")
+    return sums.select(
+        "doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
+        (F.col("base") + missing * F.log10(F.lit(0.5))
+         - F.col("n_tokens") * F.log10(F.lit(n + 0.5 * (v + 1)))).alias("base_score"),
+        (F.col("score") + F.col("n_known") * F.log10(F.lit((1 - unknown) / max(n, 1)))
+         + missing * F.log10(F.lit(unknown))).alias("score"))
 
 
 def scoring_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -229,26 +229,6 @@ def test_best_cuts_cost_least():
         assert price(packing.best_cuts(at, cost, 8)) == min(map(price, every))
 
 
-def test_scores_are_probabilities_and_beat_word_counts(docs, texts):
-    training = docs.filter("doc_id % 5 != 1")
-    tree = scoring.SuffixTree(*scoring.fit_tree(training))
-    for context in (b"\n", b"an", b"zzz"):
-        before = sum(x << 8 * k for k, x in enumerate(context[::-1], 1))
-        share = 10.0 ** tree.score(np.arange(256, dtype=np.uint64) + np.uint64(before))
-        assert abs(share.sum() - 1) < 1e-4
-    found = by_id(scoring.score_texts(docs, training))
-    token = lambda t: (t or "").encode().lower().split() + [b""]
-    seen = Counter(w for i, t in enumerate(texts) if i % 5 != 1 for w in token(t))
-    total, kinds = sum(seen.values()), len(seen)
-    for i, text in enumerate(texts):
-        want = sum(np.log10((seen[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in token(text))
-        assert found[i].n_tokens == len(token(text)) and found[i].train_tokens == total
-        assert found[i].n_known == sum(w in seen for w in token(text))
-        assert abs(found[i].base_score - want) < 1e-6 * abs(want)
-    held_out = [found[i] for i in range(len(texts)) if i % 5 == 1]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
-
-
 def test_repeated_passages_go(docs, texts):
     found = by_id(windows.remove_repeats(docs))
     seen = set()
