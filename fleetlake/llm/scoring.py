@@ -159,11 +159,10 @@ def counted(docs: DataFrame, depth: int, wanted: tuple[np.ndarray] | None = None
 
 def if_few(df: DataFrame) -> tuple[np.ndarray, ...] | None:
     """Keys and any other columns, or None if there are too many to send to every task."""
-    found = df.limit(TREE_LIMIT + 1).toPandas()
-    if len(found) > TREE_LIMIT:
+    if df.count() > TREE_LIMIT:
         return None
-    keys, *others = (found[c].to_numpy() for c in found)
-    return keys.astype(np.int64).view(np.uint64), *others
+    keys, *others = (column.to_numpy() for column in df.toArrow().columns)
+    return keys.view(np.uint64), *others
 
 
 def grow_tree(docs: DataFrame, words: DataFrame, depth: int = DEPTH,
@@ -214,7 +213,7 @@ def grow_tree(docs: DataFrame, words: DataFrame, depth: int = DEPTH,
     tree = levels[0]
     for level in levels[1:]:
         tree = tree.unionByName(level)
-    return stored(tree, "suffix-tree")
+    return stored(tree.withColumn("value", F.col("value").cast("float")), "suffix-tree")
 
 
 def changes(tree: HashTable, words: np.ndarray, depth: int) -> np.ndarray:
