@@ -148,9 +148,9 @@ def counted(docs: DataFrame, depth: int, wanted: tuple[np.ndarray] | None = None
             yield table(*merged(parts))
 
     def table(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(context, kind="stable")  # equal contexts side by side compress well
         return pa.RecordBatch.from_arrays(
-            [pa.array(context.view(np.int64)), pa.array(word.view(np.int64)), pa.array(n)],
-            ["context", "word", "n"])
+            [pa.array(x[order].view(np.int64)) for x in (context, word, n)], ["context", "word", "n"])
 
     return docs.select("doc_id", "text").mapInArrow(
         count, "context long, word long, n long").groupBy("context", "word").agg(
@@ -184,8 +184,9 @@ def grow_tree(docs: DataFrame, words: DataFrame, depth: int = DEPTH,
             (turned_column(F.col("shorter"), WORD).bitwiseXOR(F.col("word")) if k > 1
              else F.lit(0).cast("long")).alias("shorter"),
             F.col("n").alias("seen"))
-        before = shares.select(F.col("context").alias("shorter"), "word",
-                               F.col("share").alias("before"), "root")
+        # No sequence occurs more often than the shorter one within it.
+        before = shares.filter(F.col("n") >= min_seen).select(
+            F.col("context").alias("shorter"), "word", F.col("share").alias("before"), "root")
         found = stored(counted(docs, k, if_few(longer.select("context"))).filter(
             F.col("n") >= min_seen).join(longer, "context").join(before, ["shorter", "word"]),
             f"contexts-{k}")
