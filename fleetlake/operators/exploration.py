@@ -1,80 +1,94 @@
 """Schema exploration of landed JSON lines, without a fixed schema.
 
-Each object line is parsed to a variant (a repeated key keeps its last value)
-and flattened level by level into (line, path, kind) leaves, with ``[]`` for
-array elements; each level is stored before the next is opened, so lines are
-read once however deep they go.  Kinds are then merged per path in one aggregation.
+Each task reads its lines once and sums up what it finds at each path: the kinds of value, and
+how many lines hold one.  Such summaries merge in any order, so only they are shuffled.  Paths
+name fields at any depth, with ``[]`` for array elements.
 """
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from fleetlake.functions.json import is_json_object
-from fleetlake.sources.tables import stored
+#: Paths that a task remembers before it passes them on, for lines whose keys are data.
+MAX_PATHS = 100_000
+
+
+def kind_of(value) -> str:
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, (int, float)):
+        return "bigint" if value == value // 1 else "double"
+    return {dict: "object", list: "array"}.get(type(value), "string")
+
+
+def not_json(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
 
+def kinds_by_path(text: str | None) -> set[tuple[str, str]]:
+    """(path, kind) of every value in a line; nothing if the line isn't a single JSON object.
 
-def _kind(v):
-    s = F.schema_of_variant(v)
-    as_double = F.try_variant_get(v, "$", "double")
-    integral = as_double == F.floor(as_double)
-    return (F.when(F.is_variant_null(v), F.lit("null"))
-            .when(s.startswith("OBJECT"), F.lit("object"))
-            .when(s.startswith("ARRAY"), F.lit("array"))
-            .when(s == "BOOLEAN", F.lit("boolean"))
-            .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("bigint"))
-            .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"),
-                  F.when(integral, F.lit("bigint")).otherwise(F.lit("double")))
-            .otherwise(F.lit("string")))
+    Under a repeated key the last value counts.
+    """
+    try:
+        root = json.loads(text or "", parse_constant=not_json)
+    except (ValueError, RecursionError):
+        return set()
+    found, left = set(), [("", root)] if isinstance(root, dict) else []
+    while left:
+        path, value = left.pop()
+        inside = ([(f"{path}.{key}", v) for key, v in value.items()] if isinstance(value, dict)
+                  else [(f"{path}[]", v) for v in value])
+        for below, v in inside:
+            found.add((below[1:], kind_of(v)))
+            if isinstance(v, (dict, list)):
+                left.append((below, v))
+    return found
+
+
+def summarize_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``path``, the ``kinds`` seen there and the number of ``lines`` that fill it."""
+    kinds, lines = defaultdict(set), defaultdict(int)
+
+    def summary() -> pd.DataFrame:
+        # Half a surrogate pair in a key has no UTF-8 form.
+        return pd.DataFrame({"path": [p.encode("utf-8", "replace").decode() for p in kinds],
+                             "kinds": [sorted(k) for k in kinds.values()],
+                             "lines": [lines[p] for p in kinds]})
+
+    for batch in batches:
+        for text in batch["value"]:
+            found = kinds_by_path(text)
+            for path, kind in found:
+                kinds[path].add(kind)
+            for path in {p for p, kind in found if kind not in ("null", "object", "array")}:
+                lines[path] += 1
+            if len(kinds) > MAX_PATHS:
+                yield summary()
+                kinds.clear()
+                lines.clear()
+    if kinds:
+        yield summary()
 
 
 def explore_event_schema(lines: DataFrame) -> DataFrame:
     """Every leaf field path with its inferred type and the lines that fill it."""
-    spark = lines.sparkSession
-    previous = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    try:
-        roots = (lines.filter(is_json_object(F.col("value")))
-                 .select(F.monotonically_increasing_id().alias("line"),
-                         F.try_parse_json("value").alias("v"))
-                 .filter(F.col("v").isNotNull()))
-        level = roots.select("line", F.lit("").alias("path"), "v", F.lit("object").alias("kind"))
-        all_leaves = None
-        while True:
-            inside = F.when(F.col("kind") == "object", F.transform(
-                F.map_entries(F.try_variant_get("v", "$", "map<string,variant>")),
-                lambda e: F.struct(F.concat(F.lit("."), e["key"]).alias("step"),
-                                   e["value"].alias("v")))).when(
-                F.col("kind") == "array", F.transform(
-                    F.try_variant_get("v", "$", "array<variant>"),
-                    lambda x: F.struct(F.lit("[]").alias("step"), x.alias("v"))))
-            below = level.select("line", "path", F.inline(inside)).select(
-                "line", F.concat("path", "step").alias("path"), "v")
-            level = stored(below.withColumn("kind", _kind(F.col("v"))), "json-level")
-            leaves = level.select("line", F.expr("substr(path, 2)").alias("path"), "kind")
-            all_leaves = leaves if all_leaves is None else all_leaves.unionByName(leaves)
-            if level.filter(F.col("kind").isin("object", "array")).isEmpty():
-                break
-        per_path = all_leaves.groupBy("path").agg(
-            F.collect_set("kind").alias("kinds"),
-            F.count_distinct(F.when(~F.col("kind").isin("null", "object", "array"),
-                                    F.col("line"))).alias("filled"))
-        scalar = F.filter("kinds", lambda k: ~k.isin("null", "object", "array"))
-        container = F.exists("kinds", lambda k: k.isin("object", "array"))
-        nonnull = F.filter("kinds", lambda k: k != "null")
-        inferred = (F.when(container & (F.size(scalar) > 0), F.lit("string"))
-                    .when(F.size(scalar) == 0, F.lit("string"))
-                    .when(F.array_contains(scalar, "string") | F.array_contains(scalar, "boolean")
-                          & (F.size(scalar) > 1), F.lit("string"))
-                    .when(F.size(scalar) == 1, scalar[0])
-                    .when(F.size(F.array_except(scalar, F.array(F.lit("bigint"),
-                                                                F.lit("double")))) == 0,
-                          F.lit("double"))
-                    .otherwise(F.lit("string")))
-        result = (per_path.filter(~container | (F.size(scalar) > 0)
-                                  | (F.size(nonnull) == 0))
-                  .select(F.col("path").alias("field_path"), inferred.alias("inferred_type"),
-                          F.col("filled").cast("bigint").alias("non_null_lines")))
-        return result
-    finally:
-        spark.conf.set("spark.sql.variant.allowDuplicateKeys", previous)
+    paths = (lines.select("value")
+             .mapInPandas(summarize_paths, "path string, kinds array<string>, lines long")
+             .groupBy("path").agg(F.array_distinct(F.flatten(F.collect_set("kinds"))).alias("kinds"),
+                                  F.sum("lines").alias("non_null_lines")))
+    scalars = F.array_except("kinds", F.array(*map(F.lit, ["null", "object", "array"])))
+    container = F.arrays_overlap("kinds", F.array(F.lit("object"), F.lit("array")))
+    numbers = F.size(F.array_except(scalars, F.array(F.lit("bigint"), F.lit("double")))) == 0
+    inferred = (F.when(container | (F.size(scalars) == 0), "string")
+                .when(F.size(scalars) == 1, scalars[0])
+                .when(numbers, "double").otherwise("string"))
+    return paths.filter(~container | (F.size(scalars) > 0)).select(
+        F.col("path").alias("field_path"), inferred.alias("inferred_type"), "non_null_lines")

@@ -31,6 +31,19 @@ def test_exploration_reaches_any_depth(spark):
         (".".join("a" * 40), "bigint", 1), ("b[].c", "double", 1), ("d", "string", 1)}
 
 
+def test_exploration_merges_what_lines_hold(spark):
+    # Made-up lines: kinds that mix, repeated keys, and texts that aren't one object.
+    lines = ['{"n": 1, "m": 1, "o": {"x": 1}, "e": [], "b": true, "k": 1, "k": "last"}',
+             '{"n": 2.0, "m": 2.5, "o": 7, "e": [null], "b": "yes", "k": null}', '{"u": null, "m": null}',
+             '{"n": 1} {"n": "x"}', '[{"n": "x"}]', '{"n": NaN}', "", None, '{"\\ud800": [[1], [2, "t"]]}']
+    frame = lines_frame(spark, [(text, at(1), "a") for text in lines]).repartition(3)
+    assert {tuple(r) for r in explore_event_schema(frame).collect()} == {
+        ("n", "bigint", 2), ("m", "double", 2), ("o", "string", 1), ("o.x", "bigint", 1),
+        ("e[]", "string", 0), ("b", "string", 2), ("k", "string", 1), ("u", "string", 0),
+        ("?[][]", "string", 1)}
+    assert explore_event_schema(frame.limit(0)).count() == 0
+
+
 FAILURES = ("truck_id string, event_timestamp timestamp, event_id string, truck_year int, "
             "failure_timestamp timestamp, engine_temp_f double")
 REPAIRS = ("truck_id string, event_timestamp timestamp, event_id string, truck_year int, "
