@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from fleetlake.sources.tables import stored
+
 HEALTH_FEATURES = ["equipment_age_days", "avg_temperature", "vibration_level",
                    "maintenance_count"]
 #: Bands of equal width that split the scores from 0 to 1 where they must be ordered.
@@ -145,34 +147,45 @@ def repair_points(repair_facts: DataFrame) -> DataFrame:
                     F.col("repair_cost").alias("cost_usd")))
 
 
-def cluster_repairs(points: DataFrame, k: int = 3, seed: int = 42,
-                    scale: bool = False) -> DataFrame:
-    """K-means on unscaled (duration, cost), run to a fixed point.
+#: Distinct points from which the first centers are found.
+START_POINTS = 10_000
+
+
+def nearest_center(centers: list[tuple[float, float]]) -> Column:
+    """Position in ``centers`` (duration, cost) of the one nearest to a row; the first of equals."""
+    distances = F.array(*[(F.col("duration_hours") - hours) ** 2 + (F.col("cost_usd") - cost) ** 2
+                          for hours, cost in centers])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def cluster_repairs(points: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
+    """K-means on unscaled (duration, cost), run until no center moves.
 
-    ``tol=0`` stops only when no center moves, so every row sits in its
-    nearest center's cluster and each center is its members' mean.  On a cluster
-    the last digits of sums depend on the order of their parts, so centers may never quite
-    stand still; a fit that brings no lower cost than the one before is then the last.
-    Clusters are renumbered 0..k-1 by ascending center cost.
+    Every row then sits in its nearest center's cluster and each center is its members' mean.
+    The first centers come from a fixed choice of up to ``START_POINTS`` distinct points, by
+    hash; all rows move them from there.  Sums are decimals, which don't depend on the order of
+    their parts, so reruns give equal centers however the rows are spread, and the centers
+    must come to rest or return to an earlier place.  Clusters are numbered from 0 by
+    ascending center cost.
     """
     cols = ["duration_hours", "cost_usd"]
-    assembler = VectorAssembler(inputCols=cols, outputCol="features")
-    data = assembler.transform(points)
-    if data.isEmpty():
+    places = stored(points.groupBy(*cols).count(), "repair-points")
+    if places.isEmpty():
         return points.select("repair_event_id", *cols, F.lit(None).cast("int").alias("cluster"))
-    passes, cost = 500, float("inf")
-    while True:
-        model = KMeans(k=k, seed=seed, maxIter=passes, tol=0.0, featuresCol="features",
-                       predictionCol="_raw").fit(data)
-        if model.summary.numIter < passes or model.summary.trainingCost >= cost * (1 - 1e-9):
-            break
-        passes, cost = passes * 4, model.summary.trainingCost
-    centers = model.clusterCenters()
-    order = sorted(range(len(centers)), key=lambda i: (centers[i][1], centers[i][0]))
-    renumber = F.create_map(*[x for new, old in enumerate(order)
-                              for x in (F.lit(old), F.lit(new))])
-    return model.transform(data).select("repair_event_id", *cols,
-                                        renumber[F.col("_raw")].cast("int").alias("cluster"))
+    start = places.orderBy(F.xxhash64(*cols, F.lit(seed)), *cols).limit(START_POINTS)
+    model = KMeans(k=k, seed=seed, weightCol="count").fit(
+        VectorAssembler(inputCols=cols, outputCol="features").transform(start).coalesce(1))
+    centers = [(float(hours), float(cost)) for hours, cost in model.clusterCenters()]
+    seen = set()
+    while tuple(centers) not in seen:
+        seen.add(tuple(centers))
+        sums = places.groupBy(nearest_center(centers).alias("cluster")).agg(
+            F.sum("count").alias("rows"),
+            *[F.sum((F.col(c) * F.col("count")).cast("decimal(28,6)")).alias(c) for c in cols])
+        for r in sums.collect():
+            centers[r.cluster] = (float(r.duration_hours) / r.rows, float(r.cost_usd) / r.rows)
+    centers.sort(key=lambda c: (c[1], c[0]))
+    return points.select("repair_event_id", *cols, nearest_center(centers).alias("cluster"))
 
 
 def cluster_summary(clustered: DataFrame) -> DataFrame:
