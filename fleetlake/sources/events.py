@@ -52,15 +52,3 @@ def bronze_events(lines: DataFrame, rescue: bool = True) -> DataFrame:
         *[F.col("_e")[f.name].alias(f.name) for f in EVENT_SCHEMA.fields],
         rescued.alias("_rescued_data"), "_ingestion_timestamp", "_source_file", "_line_no",
     )
-
-
-def bronze_from_text_files(df: DataFrame) -> DataFrame:
-    """Adapt a ``spark.read.text``/``readStream.text`` frame of landed files.
-
-    Lineage comes from the file metadata: its path and modification time.
-    """
-    return bronze_events(df.select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    ))

@@ -1,19 +1,23 @@
 """Refreshes in parts against full builds, and what readers see meanwhile."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fleetlake.operators.dimensions import dim_truck
+from fleetlake.operators.silver import failure_events
 from fleetlake.plans import models
 from fleetlake.plans.buckets import bucket_paths, merge_latest, read_buckets
 from fleetlake.plans.maintenance import MaintenanceModel
-from fleetlake.plans.refresh import maintenance_update, publish
+from fleetlake.plans.refresh import ingest_bronze, maintenance_update, merge_new_events, publish
 from fleetlake.plans.upserts import merge_truck_snapshots
 from fleetlake.plans.versioned import read_version
 from fleetlake.sources.tables import read_table
+from fleetlake.sources.text import numbered_lines
+from helpers import event, failure
 
 
 def rows(frame, *drop):
@@ -78,6 +82,28 @@ def test_maintenance_refreshed_in_parts_equals_a_full_build(spark, odd_dir, tmp_
     assert {r.table_name: r.row_count for r in counts.collect()}["repair_events"] == whole.repairs.count()
 
 
+def test_text_files_are_read_in_line_order(spark, tmp_path):
+    landing, tables = tmp_path / "landing", str(tmp_path / "tables")
+    landing.mkdir()
+    # Made up: three copies of one event in a file. The last line counts, whatever it says.
+    made = {kind: event("E1", failure=failure("F1", kind)) for kind in ("BRAKE", "ENGINE", "TIRE")}
+    (landing / "first.json").write_text("\n".join(map(json.dumps, [
+        made["TIRE"], made["BRAKE"], event("E2", failure=failure("F2")), made["ENGINE"]])) + "\n")
+    ingest_bronze(spark, str(landing), tables, fmt="text")
+    bronze = f"{tables}/maintenance_events_bronze"
+    assert sorted(r._line_no for r in spark.read.parquet(bronze).collect()) == [1, 2, 3, 4]
+    latest = merge_new_events(spark, bronze, tables)
+    found = {r.event_id: r.failure_type for r in failure_events(latest).collect()}
+    assert found == {"E1": "ENGINE", "E2": "BRAKE"}
+
+
+def test_lines_of_whole_files_are_numbered(spark):
+    files = spark.createDataFrame([("a", "x\r\n\ny\n"), ("b", ""), ("c", "\n"), ("d", "z"), ("e", None)],
+                                  "source_file string, value string")
+    assert sorted(map(tuple, numbered_lines(files).collect())) == [
+        ("a", 1, "x"), ("a", 2, ""), ("a", 3, "y"), ("c", 1, ""), ("d", 1, "z")]
+
+
 def test_models_and_scores_can_be_found_later(spark, odd_dir):
     with pytest.raises(FileNotFoundError):
         models.saved_model_path(spark, "no-such-model")
