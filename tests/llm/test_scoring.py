@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from math import log, log10
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.llm import scoring
 
@@ -80,7 +81,7 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], SCHEMA).repartition(3)
 
 
-@pytest.mark.parametrize("limit", [scoring.TREE_LIMIT, -1])
+@pytest.mark.parametrize("limit", [scoring.TREE_LIMIT, 40, -1])
 def test_every_token_is_scored_by_its_longest_kept_context(docs, texts, monkeypatch, limit):
     monkeypatch.setattr(scoring, "TREE_LIMIT", limit)
     found = {r.doc_id: r for r in scoring.score_texts(
@@ -104,6 +105,21 @@ def test_every_token_is_scored_by_its_longest_kept_context(docs, texts, monkeypa
     assert sum(r.score for r in held_out) > 0.8 * sum(r.base_score for r in held_out)
 
 
+def test_a_large_tree_is_joined_only_where_the_tasks_lack_a_word(docs, monkeypatch):
+    names, stored = [], scoring.stored
+    monkeypatch.setattr(scoring, "TREE_LIMIT", 40)
+    monkeypatch.setattr(scoring, "stored", lambda df, name: names.append(name) or stored(df, name))
+    scoring.score_texts(docs, docs, min_context=MIN_CONTEXT, min_seen=MIN_SEEN).count()
+    assert "suffix-tree" in names and "tokens" not in names
+    tree = scoring.grow_tree(docs, scoring.counted(docs, 0).select("word", "n", (F.col("n") / 1e5).alias(
+        "share")), min_context=MIN_CONTEXT, min_seen=MIN_SEEN)
+    sent, rest = scoring.shared_out(tree)
+    assert 0 < len(sent[0]) <= 40 and len(sent[0]) + rest.count() == tree.count() and rest.count() > 0
+    keys = rest.select("key").toPandas().key.to_numpy().view("uint64")
+    bits = scoring.marks(rest)
+    assert scoring.marked(bits, keys).all() and not scoring.marked(bits, ~keys).any()
+
+
 def test_texts_are_scored_without_training_texts_too(docs, spark):
     nothing = docs.filter("false")
     assert scoring.score_texts(nothing, docs).count() == 0
