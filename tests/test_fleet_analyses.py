@@ -110,6 +110,25 @@ def test_sequences_equal_a_search_of_all_histories(spark):
     assert sequences.failure_sequences(frame.limit(0)).collect() == []
 
 
+def test_sequences_keep_only_ends_of_listed_patterns(spark, monkeypatch):
+    # Made up: one truck fails every hour with any of ten codes, five others only with A, then B.
+    rows = [("busy", dt.datetime(2026, 1, 1) + k * HOUR, "ABCDEFGHIJ"[k % 10]) for k in range(300)]
+    rows += [(f"T{t}", dt.datetime(2026, 1, 1 + day), code) for t in range(5) for day, code in ((0, "A"), (1, "B"))]
+    frame = spark.createDataFrame(rows, "truck_id string, failure_timestamp timestamp, failure_code string")
+    ends = []
+
+    def counted(df, name):
+        kept = stored(df, name)
+        if name == "pattern-ends":
+            ends.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(sequences, "stored", counted)
+    got = {tuple(r.pattern): r.trucks for r in sequences.failure_sequences(frame).collect()}
+    assert got == {("A",): 6, ("B",): 6, ("A", "B"): 6}
+    assert ends == [30 + 30 + 10, 30 + 5]
+
+
 def test_shifts_equal_day_by_day_sums(spark, fleet):
     daily = stored(fleet.fact_truck_downtime, "test-downtime")
     # Made up: one truck that gets much worse, one that is steady, one with planned downtime only.
