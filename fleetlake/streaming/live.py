@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, GroupedData, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlake.functions.quality import CLEAN_RULES, drop_rules
@@ -26,6 +26,9 @@ from fleetlake.operators.silver import flatten_events
 from fleetlake.plans.versioned import path_exists
 from fleetlake.sources.events import bronze_events
 
+#: A call with state costs as much as thousands of rows, so keys share this many states.
+GROUPS = 1024
+HELD = "held string"
 ORDER = "landed long, file string, line long"
 LINK = "role string, failure_id string, site_id string"
 CHANGES = "event_id string, sign int, " + LINK
@@ -52,6 +55,23 @@ def event_links(lines: DataFrame) -> DataFrame:
         F.when(fails, F.col("location_site_id")).alias("site_id"))
 
 
+def in_groups(rows: DataFrame, key: str) -> GroupedData:
+    """Deal the keys out to ``GROUPS`` groups with a common state each."""
+    return rows.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(GROUPS))).groupBy("_group")
+
+
+def values(frames: Iterator[pd.DataFrame], *columns: str) -> Iterator[tuple]:
+    """The rows of the frames as plain values."""
+    for frame in frames:
+        frame = frame[list(columns)].astype(object)
+        yield from zip(*(frame[c].where(frame[c].notna(), None).tolist() for c in columns))
+
+
+def held_keys(state: GroupState) -> dict:
+    """What the group remembers of each of its keys."""
+    return json.loads(state.get[0]) if state.exists else {}
+
+
 def current_copies(key: tuple, frames: Iterator[pd.DataFrame],
                    state: GroupState) -> Iterator[pd.DataFrame]:
     """Withdraw an event's earlier copy and pass on the new one, if what it says differs."""
@@ -126,7 +146,6 @@ def open_failures_by_site(spark: SparkSession, folder: str) -> DataFrame:
 
 ALERTS = ("failure_id string, truck_id string, site_id string, severity string, "
           "reported_at timestamp, due_at timestamp")
-REPORT = "truck_id string, site_id string, severity string"
 
 
 def start_unattended_failures(lines: DataFrame, folder: str, hours: int = 24,
@@ -139,30 +158,36 @@ def start_unattended_failures(lines: DataFrame, folder: str, hours: int = 24,
     """
     wait = hours * 3_600_000_000
 
-    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first, repaired, alerted, *last = state.get if state.exists else (
-            None, None, False, -1, "", -1, None, None, None)
-        if state.hasTimedOut:
-            state.update((first, repaired, True, *last))
-            due = first + wait
-            if repaired is None or repaired > due:
-                yield pd.DataFrame([(*key, *last[3:], pd.Timestamp(first, unit="us", tz="UTC"),
-                                     pd.Timestamp(due, unit="us", tz="UTC"))],
-                                   columns=[c.split()[0] for c in ALERTS.split(", ")])
-            return
-        rows = [tuple(None if pd.isna(v) else v for v in row)
-                for frame in frames for row in frame.drop(columns=["failure_id", "landed_at"])
-                .itertuples(index=False, name=None)]
-        reports = [row[1:] for row in rows if row[0] == "failure"]
-        seen = [row[1] for row in rows if row[0] == "repair"]
-        repaired = min([*seen, *([] if repaired is None else [repaired])], default=None)
-        first = min([r[0] for r in reports] + ([] if first is None else [first]), default=None)
-        if first is not None:
-            last = max([tuple(last), *(r for r in reports if r[0] <= first + wait)],
-                       key=lambda r: r[:3])
-        state.update((first, repaired, alerted, *last))
-        if first is not None and not alerted:
-            state.setTimeoutTimestamp(max((first + wait) // 1000, state.getCurrentWatermarkMs() + 1))
+    def follow(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Of a failure: its first report and the last one until it is due; None once it is settled.
+        held, reports, repaired, alerts = held_keys(state), {}, {}, []
+        for failure, role, *report in values(() if state.hasTimedOut else frames, "failure_id", "role", "landed",
+                                             "file", "line", "truck_id", "site_id", "severity"):
+            if held.get(failure, report) is None:
+                continue
+            if role == "failure":
+                reports.setdefault(failure, []).append(report)
+            else:
+                repaired[failure] = min(report[0], repaired.get(failure, report[0]))
+        for failure, copies in reports.items():
+            first, *last = held.get(failure) or [min(r[0] for r in copies)]
+            held[failure] = [first, *max([*([last] if last else []), *(
+                r for r in copies if r[0] <= first + wait)], key=lambda r: r[:3])]
+        for failure, landed in repaired.items():
+            if failure not in held or landed <= held[failure][0] + wait:
+                held[failure] = None
+        clock = state.getCurrentWatermarkMs()
+        for failure, kept in held.items():
+            if kept and (kept[0] + wait) // 1000 < clock:
+                alerts.append((failure, *kept[4:], *(pd.Timestamp(t, unit="us", tz="UTC")
+                                                     for t in (kept[0], kept[0] + wait))))
+                held[failure] = None
+        state.update((json.dumps(held),))
+        waiting = [kept[0] for kept in held.values() if kept]
+        if waiting:
+            state.setTimeoutTimestamp((min(waiting) + wait) // 1000)
+        if alerts:
+            yield pd.DataFrame(alerts, columns=[c.split()[0] for c in ALERTS.split(", ")])
 
     events = bronze_events(lines, rescue=False)
     fails = (F.col("event_type") == "FAILURE") & F.col("failure.failure_id").isNotNull()
@@ -173,9 +198,8 @@ def start_unattended_failures(lines: DataFrame, folder: str, hours: int = 24,
         F.col("_ingestion_timestamp").alias("landed_at"), F.when(fails, "failure").otherwise("repair")
         .alias("role"), *landed_order(), F.col("truck.truck_id").alias("truck_id"),
         F.col("location.site_id").alias("site_id"), F.col("failure.severity").alias("severity"))
-    alerts = links.groupBy("failure_id").applyInPandasWithState(
-        follow, ALERTS, f"first long, repaired long, alerted boolean, {ORDER}, {REPORT}", "append",
-        GroupStateTimeout.EventTimeTimeout)
+    alerts = in_groups(links, "failure_id").applyInPandasWithState(
+        follow, ALERTS, HELD, "append", GroupStateTimeout.EventTimeTimeout)
     return appended(alerts, folder, "alerts", available_now)
 
 
