@@ -2,11 +2,13 @@
 
 Open failures pass through two queries.  The first remembers the current copy of each event
 and passes on only what changed in it; the second remembers each failure's repairs and places
-and passes on how the number of open failures moved at a site.  A trigger so works on what its new
-lines touch, however long the history is.  Late repairs, corrected copies and copies that
-arrive out of order are settled as in the batch tables, which the sums equal.
+and passes on how the number of open failures moved at a site.  Late repairs, corrected copies and
+copies that arrive out of order are settled as in the batch tables, which the sums equal.
 
-Both queries append to files with a checkpoint, so a restart neither loses nor repeats a change.
+Events and failures are dealt out to groups with a common state each.  A trigger works on the groups that
+its new lines touch.
+
+All queries append to files with a checkpoint, so a restart neither loses nor repeats a change.
 """
 
 from __future__ import annotations
@@ -29,9 +31,7 @@ from fleetlake.sources.events import bronze_events
 #: A call with state costs as much as thousands of rows, so keys share this many states.
 GROUPS = 1024
 HELD = "held string"
-ORDER = "landed long, file string, line long"
-LINK = "role string, failure_id string, site_id string"
-CHANGES = "event_id string, sign int, " + LINK
+CHANGES = "event_id string, sign int, role string, failure_id string, site_id string"
 MOVES = "site_id string, open_failures long"
 
 
@@ -72,38 +72,48 @@ def held_keys(state: GroupState) -> dict:
     return json.loads(state.get[0]) if state.exists else {}
 
 
-def current_copies(key: tuple, frames: Iterator[pd.DataFrame],
+def current_copies(group: tuple, frames: Iterator[pd.DataFrame],
                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Withdraw an event's earlier copy and pass on the new one, if what it says differs."""
-    before = state.get if state.exists else (-1, "", -1, None, None, None)
-    copies = [tuple(None if pd.isna(v) else v for v in row[1:])
-              for frame in frames for row in frame.itertuples(index=False, name=None)]
-    newest = max([before, *copies], key=lambda c: c[:3])
-    if newest[:3] == before[:3]:
-        return
-    state.update(newest)
-    if newest[3:] != before[3:]:
-        rows = [(key[0], sign, *copy[3:]) for sign, copy in ((-1, before), (1, newest)) if copy[3]]
-        if rows:
-            yield pd.DataFrame(rows, columns=["event_id", "sign", "role", "failure_id", "site_id"])
-
-
-def open_moves(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How a failure's changes move the number of open failures at its sites."""
-    repairs, held = state.get if state.exists else (0, "[]")
-    sites = Counter({site: n for site, n in json.loads(held)})
-    before = sites.copy() if repairs == 0 else Counter()
-    for frame in frames:
-        for role, site, sign in zip(frame["role"], frame["site_id"], frame["sign"]):
+    """Withdraw each event's earlier copy and pass on the new one, if what it says differs."""
+    held, newest, changes = held_keys(state), {}, []
+    for event, *copy in values(frames, "event_id", "landed", "file", "line", "role", "failure_id", "site_id"):
+        if event not in newest or copy[:3] > newest[event][:3]:
+            newest[event] = copy
+    for event, copy in newest.items():
+        before = held.get(event, [-1, "", -1, None, None, None])
+        if copy[:3] > before[:3]:
+            held[event] = copy
+            if copy[3:] != before[3:]:
+                changes += [(event, sign, *c[3:]) for sign, c in ((-1, before), (1, copy)) if c[3]]
+    state.update((json.dumps(held),))
+    if changes:
+        yield pd.DataFrame(changes, columns=["event_id", "sign", "role", "failure_id", "site_id"])
+
+
+def open_moves(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """How changes of failures move the number of open failures at their sites."""
+    held, changed, moves = held_keys(state), {}, Counter()
+    for failure, role, site, sign in values(frames, "failure_id", "role", "site_id", "sign"):
+        changed.setdefault(failure, Counter())[role, site if role == "failure" else None] += sign
+    for failure, changes in changed.items():
+        repairs, places = held.pop(failure, (0, []))
+        sites = Counter(dict(places))
+        if repairs == 0:
+            moves.subtract(sites)
+        for (role, site), n in changes.items():
             if role == "repair":
-                repairs += int(sign)
+                repairs += n
             else:
-                sites[None if pd.isna(site) else site] += int(sign)
-    state.update((repairs, json.dumps([(s, n) for s, n in sites.items() if n])))
-    after = sites if repairs == 0 else Counter()
-    moves = [(s, after[s] - before[s]) for s in before.keys() | after.keys() if after[s] != before[s]]
-    if moves:
-        yield pd.DataFrame(moves, columns=["site_id", "open_failures"])
+                sites[site] += n
+        if repairs == 0:
+            moves.update(sites)
+        places = [(site, n) for site, n in sites.items() if n]
+        if repairs or places:
+            held[failure] = repairs, places
+    state.update((json.dumps(held),))
+    moved = [(site, n) for site, n in moves.items() if n]
+    if moved:
+        yield pd.DataFrame(moved, columns=["site_id", "open_failures"])
 
 
 def appended(frame: DataFrame, folder: str, name: str, available_now: bool):
@@ -115,16 +125,16 @@ def appended(frame: DataFrame, folder: str, name: str, available_now: bool):
 
 def start_event_changes(lines: DataFrame, folder: str, available_now: bool = True):
     """Start the query that appends to ``folder`` what changed in each event."""
-    changes = event_links(lines).groupBy("event_id").applyInPandasWithState(
-        current_copies, CHANGES, f"{ORDER}, {LINK}", "append", GroupStateTimeout.NoTimeout)
+    changes = in_groups(event_links(lines), "event_id").applyInPandasWithState(
+        current_copies, CHANGES, HELD, "append", GroupStateTimeout.NoTimeout)
     return appended(changes, folder, "changes", available_now)
 
 
 def start_open_failures(spark: SparkSession, folder: str, available_now: bool = True):
     """Start the query that turns the changes in ``folder`` into moves of the open failures."""
     changes = spark.readStream.schema(CHANGES).parquet(os.path.join(folder, "changes"))
-    moves = changes.groupBy("failure_id").applyInPandasWithState(
-        open_moves, MOVES, "repairs long, sites string", "append", GroupStateTimeout.NoTimeout)
+    moves = in_groups(changes, "failure_id").applyInPandasWithState(
+        open_moves, MOVES, HELD, "append", GroupStateTimeout.NoTimeout)
     return appended(moves, folder, "moves", available_now)
 
 
