@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from fleetlake.functions.json import (is_json_object, nested_members, rescue_parts,
-                                     top_level_members, with_columns_once)
+from fleetlake.functions.json import (is_json_object, rescue_parts, top_level_members,
+                                     with_columns_once)
 from fleetlake.functions.quality import (CLEAN_RULES, DOWNTIME_RULES, FAILURE_RULES,
                                          REPAIR_RULES, quarantine, violation_counts)
 from fleetlake.functions.timestamps import hours_between, parse_event_time
@@ -59,12 +59,7 @@ def rescued_field_counts(lines: DataFrame) -> DataFrame:
         lines.select("landed_at", "value"),
         _e=F.when(is_json_object(F.col("value")), parse_event_json(F.col("value"))),
         _m=top_level_members(F.col("value")))
-    children = nested_members(F.col("_m"), EVENT_SCHEMA)
-    once = with_columns_once(once, **children)
-    parsed = once.select(
-        "landed_at",
-        rescue_parts(F.col("value"), F.col("_e"), EVENT_SCHEMA, F.col("_m"),
-                     {n: F.col(n) for n in children}).alias("r"))
+    parsed = with_columns_once(once, r=rescue_parts(F.col("value"), F.col("_e"), EVENT_SCHEMA, F.col("_m")))
     paths = F.when(F.col("r.whole"), F.array(F.lit(WHOLE_LINE))).otherwise(
         F.array_distinct(F.transform(
             F.col("r.entries"), lambda e: F.regexp_replace(e["path"], r"\[\d+\]", "[]"))))

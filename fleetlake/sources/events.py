@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from fleetlake.functions.json import (is_json_object, nested_members, rescued_data,
+from fleetlake.functions.json import (is_json_object, rescue_parts, rescued_data,
                                      top_level_members, with_columns_once)
 from fleetlake.schemas import EVENT_SCHEMA
 
@@ -42,10 +42,9 @@ def bronze_events(lines: DataFrame, rescue: bool = True) -> DataFrame:
     if rescue:
         once = with_columns_once(once, _m=F.when(F.col("_e").isNotNull(),
                                                 top_level_members(F.col("value"))))
-        children = nested_members(F.col("_m"), EVENT_SCHEMA)
-        once = with_columns_once(once, **children)
-        rescued = rescued_data(F.col("value"), F.col("_e"), EVENT_SCHEMA, F.col("_m"),
-                               {n: F.col(n) for n in children})
+        once = with_columns_once(once, _r=rescue_parts(F.col("value"), F.col("_e"), EVENT_SCHEMA,
+                                                       F.col("_m")))
+        rescued = rescued_data(F.col("value"), F.col("_r"))
     else:
         rescued = F.lit(None).cast("string")
     return once.select(

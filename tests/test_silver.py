@@ -2,10 +2,12 @@
 
 import json
 
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
+from fleetlake.functions.json import rescue_parts
 from fleetlake.functions.quality import CLEAN_RULES, violation_counts
 from fleetlake.operators import audits, facts, silver
+from fleetlake.schemas import EVENT_SCHEMA
 from fleetlake.sources.events import bronze_events
 from tests.helpers import at, event, failure, lines_frame, repair, service
 
@@ -112,3 +114,12 @@ def test_parts_cost_null_when_no_part_counts(spark):
         "parts array<struct<part_id:string,part_name:string,quantity:int,unit_cost:double>>")
     assert [r[0] for r in df.select(facts.parts_cost(F.col("parts"))).collect()] == [
         None, None, None]
+
+
+def test_each_part_of_a_line_is_taken_apart_once(spark):
+    def nested(kind):
+        inside = getattr(kind, "fields", None) or [kind] * isinstance(kind, T.ArrayType)
+        return bool(inside) + sum(nested(getattr(i, "dataType", None) or i.elementType) for i in inside)
+
+    found = str(rescue_parts(F.col("value"), F.col("event"), EVENT_SCHEMA, F.col("members")))
+    assert found.count("try_variant_get") == nested(EVENT_SCHEMA) - 1
