@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from math import log, log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +121,34 @@ def test_a_large_tree_is_joined_only_where_the_tasks_lack_a_word(docs, monkeypat
     assert scoring.marked(bits, keys).all() and not scoring.marked(bits, ~keys).any()
 
 
+@pytest.mark.parametrize("depth", [1, 2])
+def test_repeated_sequences_are_all_found_and_travel_in_few_bytes(docs, monkeypatch, depth):
+    monkeypatch.setattr(scoring, "PART_TOKENS", 5_000)
+    every = {(r.context, r.word): r.n for r in scoring.counted(docs, depth).filter("context <> 0").collect()}
+    words, often = scoring.frequent(scoring.counted(docs, 0))
+    wanted = np.unique([c for c, _ in every])[::2]
+    for contexts, common in [(None, words[:0]), (None, words[:3]), ((wanted.view(np.uint64),), words)]:
+        sent = docs.sparkSession.sparkContext.broadcast((common, often))
+        found = scoring.repeated(docs, depth, MIN_SEEN, contexts, sent, int(often.sum())).collect()
+        assert len(found) == len({(r.context, r.word) for r in found})
+        assert {(r.context, r.word): r.n for r in found} == {
+            k: n for k, n in every.items() if n >= MIN_SEEN and (contexts is None or k[0] in wanted)}
+    dice = np.random.default_rng(5)
+    pairs = np.sort(dice.integers(0, 1_000, 5_000).astype(np.uint64)), dice.integers(
+        0, 60_000, 5_000).astype(np.uint64), np.ones(5_000, np.int64)
+    data = scoring.packed(*pairs)
+    assert len(data) < 4 * 5_000
+    assert all((a == b).all() for a, b in zip(pairs, scoring.unpacked(data, 5_000)))
+
+
+def test_what_a_finished_step_exchanged_leaves_the_disk(docs, monkeypatch):
+    conf, during, stored = docs.sparkSession.conf, [], scoring.stored
+    monkeypatch.setattr(scoring, "stored", lambda df, name: during.append(conf.get(scoring.CLEANUP)) or stored(df, name))
+    before = conf.get(scoring.CLEANUP)
+    scoring.score_texts(docs, docs, min_context=MIN_CONTEXT, min_seen=MIN_SEEN)
+    assert len(during) > 3 and set(during) == {"true"} and conf.get(scoring.CLEANUP) == before
+
+
 def test_texts_are_scored_without_training_texts_too(docs, spark):
     nothing = docs.filter("false")
     assert scoring.score_texts(nothing, docs).count() == 0
